@@ -33,34 +33,51 @@ def _wins() -> Column:
     return F.count_if(F.col("result") == F.lit("WIN"))
 
 
+HERO_MEASURES = ["kills", "deaths", "assists", "gpm", "xpm", "hero_damage", "tower_damage", "last_hits", "duration"]
+
+
+def hero_sums(events: DataFrame) -> DataFrame:
+    """Per ``(hero_id, hero_name)``: picks, wins and the exact sum and count of each measure.
+
+    Sums and counts merge by addition, so the same columns serve a batch
+    aggregate, a streaming aggregate kept in state, or a merge of partial
+    results; ``finalize_hero_stats`` turns them into the published averages.
+    """
+    aggs = [F.count(F.lit(1)).alias("total_picks"), _wins().alias("total_wins")]
+    for m in HERO_MEASURES:
+        aggs += [F.sum(m).cast("bigint").alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
+    aggs += [F.sum(kda_cents()).cast("bigint").alias("sum_kda_cents"), F.count(kda_cents()).alias("n_kda")]
+    return events.groupBy("hero_id", "hero_name").agg(*aggs)
+
+
+def finalize_hero_stats(sums: DataFrame, stamp: str) -> DataFrame:
+    """Published hero statistics from ``hero_sums`` columns.
+
+    Averages skip NULLs and are rounded half up from the exact mean; an
+    average with no value is NULL. ``win_rate = 100 * wins / picks``.
+    """
+    avg = {m: half_up_ratio(F.col(f"sum_{m}"), F.col(f"n_{m}")) for m in HERO_MEASURES}
+    avg["kda"] = half_up_ratio(F.col("sum_kda_cents"), F.col("n_kda") * F.lit(100))
+    out = sums.select(
+        "hero_id", "hero_name", F.col("total_picks").cast("bigint"), F.col("total_wins").cast("bigint"),
+        *[avg[m].alias(f"avg_{m}") for m in ["kills", "deaths", "assists", "kda", "gpm", "xpm",
+                                             "hero_damage", "tower_damage", "last_hits", "duration"]],
+        half_up_ratio(F.col("total_wins") * F.lit(100), F.col("total_picks")).alias("win_rate"),
+        F.lit(stamp).alias("timestamp"),
+    )
+    return out.select(*HERO_STATS_COLUMNS)
+
+
+HERO_ORDER = [F.desc("total_picks"), F.asc_nulls_last("hero_id"), F.asc_nulls_last("hero_name")]
+
+
 def hero_stats(events: DataFrame, stamp: str) -> DataFrame:
     """Per ``(hero_id, hero_name)``: picks, wins, win rate and rounded averages.
 
-    NULL is a group value, so undecodable-looking all-NULL events form a
-    group. Averages skip NULLs and are rounded half up from the exact mean;
-    ``win_rate = 100 * wins / picks``. ``stamp`` is the run's ISO stamp.
-    Ordered by picks descending, then id and name.
+    NULL is a group value, so all-NULL events form a group. ``stamp`` is the
+    run's ISO stamp. Ordered by picks descending, then id and name.
     """
-    agg = events.groupBy("hero_id", "hero_name").agg(
-        F.count(F.lit(1)).alias("total_picks"),
-        _wins().alias("total_wins"),
-        _mean2("kills").alias("avg_kills"),
-        _mean2("deaths").alias("avg_deaths"),
-        _mean2("assists").alias("avg_assists"),
-        _kda_mean2().alias("avg_kda"),
-        _mean2("gpm").alias("avg_gpm"),
-        _mean2("xpm").alias("avg_xpm"),
-        _mean2("hero_damage").alias("avg_hero_damage"),
-        _mean2("tower_damage").alias("avg_tower_damage"),
-        _mean2("last_hits").alias("avg_last_hits"),
-        _mean2("duration").alias("avg_duration"),
-    )
-    out = agg.withColumn("win_rate", half_up_ratio(F.col("total_wins") * F.lit(100), F.col("total_picks"))).withColumn(
-        "timestamp", F.lit(stamp)
-    )
-    return out.select(*HERO_STATS_COLUMNS).orderBy(
-        F.desc("total_picks"), F.asc_nulls_last("hero_id"), F.asc_nulls_last("hero_name")
-    )
+    return finalize_hero_stats(hero_sums(events), stamp).orderBy(*HERO_ORDER)
 
 
 def player_performance(events: DataFrame) -> DataFrame:

@@ -90,11 +90,16 @@ def hero_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_archive(files: DataFrame) -> DataFrame:
-    """Latest raw text per integer match id: greatest modified_at, then greater path."""
+    """Latest raw text per integer match id: greatest modified_at, then greater path.
+
+    Returns ``match_id, raw, archived_at, path``.
+    """
     from arenaflow.sources.matches import archive_candidates
 
-    best = latest_by(archive_candidates(files), ["match_id"], ["modified_at", "path"], ["content"])
-    return best.select("match_id", F.col("content").alias("raw"), F.col("modified_at").alias("archived_at"))
+    best = latest_by(
+        archive_candidates(files), ["match_id"], ["modified_at", "path"], ["content", "modified_at", "path"]
+    )
+    return best.select("match_id", F.col("content").alias("raw"), F.col("modified_at").alias("archived_at"), "path")
 
 
 def write_archive(spark: SparkSession, archive: DataFrame, path: str) -> DataFrame:
@@ -105,7 +110,8 @@ def write_archive(spark: SparkSession, archive: DataFrame, path: str) -> DataFra
 
 def raw_archive(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     out_path = out_path or f"{run_folder(spark, 'raw_archive')}/archive"
-    return write_archive(spark, latest_archive(read_table(spark, tables_dir, "match_files")), out_path)
+    archive = latest_archive(read_table(spark, tables_dir, "match_files")).drop("path")
+    return write_archive(spark, archive, out_path)
 
 
 def match_batch_select(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:

@@ -60,7 +60,7 @@ def serving_conform(spark: SparkSession, tables_dir: str, out_root: str | None =
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({typed_serving_ddl()}) USING parquet LOCATION '{out_root}/serving_events'"
     )
-    conform_serving(serving(spark, tables_dir)).writeTo(name).append()
+    conform_serving(serving(spark, tables_dir)).write.insertInto(name)
     return spark.table(name)
 
 

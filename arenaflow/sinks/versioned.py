@@ -59,6 +59,16 @@ class VersionedTable:
         v = self.current(before)
         return self.spark.read.parquet(v.path) if v else None
 
+    def read_all(self) -> DataFrame | None:
+        """Union of every committed version: the table used as an append log.
+
+        Each streaming batch commits its rows as version ``batch_id``; a
+        replayed batch supersedes its earlier attempt, so every batch's rows
+        are visible exactly once.
+        """
+        vs = self.versions()
+        return self.spark.read.parquet(*[v.path for v in vs]) if vs else None
+
     def exists(self) -> bool:
         return self.current() is not None
 
