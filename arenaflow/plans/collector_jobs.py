@@ -164,3 +164,86 @@ def hero_stats_upsert(spark: SparkSession, tables_dir: str, split_at: str = RUN_
     root = f"{run_folder(spark, 'hero_stats_upsert')}/hero_stats"
     run_stats_upsert(spark, root, run_a)
     return run_stats_upsert(spark, root, run_b)
+
+
+COLLECTOR_SUMMARY_DDL = "matches_collected BIGINT, matches_with_events BIGINT, events_sent BIGINT, hero_groups BIGINT"
+
+
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """The latest fetch of every match id (NULL one id) as its JSON text, before any filter."""
+    cols = docs.columns
+    best = latest_by(docs, ["match_id"], ["fetched_at"], [c for c in cols if c != "match_id"])
+    return best.select(
+        "match_id",
+        F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("raw"),
+        F.col("fetched_at").alias("archived_at"),
+    )
+
+
+def run_collector(
+    spark: SparkSession,
+    docs: DataFrame,
+    heroes: DataFrame,
+    serving_base: DataFrame | None,
+    out_root: str,
+    stamp: str | None = None,
+) -> DataFrame:
+    """One collector run over fetched documents ``docs``; writes under ``out_root``.
+
+    Keeps the latest raw document per match id, derives player events (once,
+    written as a table that every later step reads), writes one log line per
+    event, publishes one keyed JSON message per event, upserts the events into
+    the serving table by ``<match_id>_<player_slot>`` (latest download wins,
+    then the later players element), computes the run's hero statistics,
+    upserts them by hero id and writes the snapshot array. Returns one summary
+    row. With no document nothing is published or upserted and the snapshot
+    is ``[]``.
+    """
+    from arenaflow.operators.upserts import upsert_events
+    from arenaflow.sinks.versioned import VersionedTable
+
+    stamp = stamp or run_stamp()
+    root = out_root.rstrip("/")
+    if docs.isEmpty():
+        spark.createDataFrame([("[]",)], "snapshot STRING").coalesce(1).write.text(f"{root}/hero_stats.json")
+        return spark.createDataFrame([(0, 0, 0, 0)], COLLECTOR_SUMMARY_DDL)
+
+    write_archive(spark, latest_documents(docs), f"{root}/raw_archive")
+    derive_events(docs, heroes, "fetched_at", keep=("fetched_at",)).write.parquet(f"{root}/player_events")
+    events = spark.read.parquet(f"{root}/player_events")
+
+    events.select(log_line().alias("line")).write.text(f"{root}/log_lines")
+    encode_messages(events).write.mode("append").parquet(f"{root}/match_log_messages")
+    upsert_events(
+        spark, VersionedTable(spark, f"{root}/event_index"), events, ["fetched_at", "player_pos"], base=serving_base
+    )
+    run_stats = stats.hero_stats_run(events_only(events), stamp)
+    run_stats.write.parquet(f"{root}/run_hero_stats")
+    run_stats = spark.read.parquet(f"{root}/run_hero_stats")
+    run_stats_upsert(spark, f"{root}/hero_stats", run_stats)
+    snapshot_json(run_stats).coalesce(1).write.text(f"{root}/hero_stats.json")
+
+    has_event = F.exists("players", lambda p: F.coalesce(p["hero_id"], F.lit(0)) != 0)
+    collected = docs.agg(
+        F.count(F.lit(1)).alias("matches_collected"),
+        F.count_if(F.coalesce(has_event, F.lit(False))).alias("matches_with_events"),
+    ).first()
+    summary = (
+        int(collected["matches_collected"]),
+        int(collected["matches_with_events"]),
+        events.count(),
+        run_stats.count(),
+    )
+    return spark.createDataFrame([summary], COLLECTOR_SUMMARY_DDL)
+
+
+def collector_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the collector over every fetched document, starting from the stored serving table."""
+    out_root = out_root or run_folder(spark, "collector_run")
+    return run_collector(
+        spark,
+        details(spark, tables_dir),
+        hero_dim(spark, tables_dir),
+        read_table(spark, tables_dir, "event_index"),
+        out_root,
+    )
