@@ -68,7 +68,9 @@ def finalize_hero_stats(sums: DataFrame, stamp: str) -> DataFrame:
     return out.select(*HERO_STATS_COLUMNS)
 
 
-HERO_ORDER = [F.desc("total_picks"), F.asc_nulls_last("hero_id"), F.asc_nulls_last("hero_name")]
+def hero_order() -> list[Column]:
+    """Most picked first, then hero id and name (NULL last)."""
+    return [F.desc("total_picks"), F.asc_nulls_last("hero_id"), F.asc_nulls_last("hero_name")]
 
 
 def hero_stats(events: DataFrame, stamp: str) -> DataFrame:
@@ -77,7 +79,7 @@ def hero_stats(events: DataFrame, stamp: str) -> DataFrame:
     NULL is a group value, so all-NULL events form a group. ``stamp`` is the
     run's ISO stamp. Ordered by picks descending, then id and name.
     """
-    return finalize_hero_stats(hero_sums(events), stamp).orderBy(*HERO_ORDER)
+    return finalize_hero_stats(hero_sums(events), stamp).orderBy(*hero_order())
 
 
 def player_performance(events: DataFrame) -> DataFrame:
@@ -172,16 +174,12 @@ def hero_stats_run(events: DataFrame, stamp: str) -> DataFrame:
     out = agg.withColumn(
         "win_rate", python_round((F.col("total_wins") * F.lit(100)).cast("double") / F.col("total_picks").cast("double"))
     ).withColumn("timestamp", F.lit(stamp))
-    return out.select(*RUN_HERO_STATS_COLUMNS).orderBy(*RUN_ORDER)
-
-
-# Order of the collector's hero statistics: most picked first, then id and name.
-RUN_ORDER = [F.desc("total_picks"), F.asc_nulls_last("hero_id"), F.asc_nulls_last("hero_name")]
+    return out.select(*RUN_HERO_STATS_COLUMNS).orderBy(*hero_order())
 
 
 def top_by_picks(stats: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most picked rows with ``rank``; a top-k, not a full sort."""
-    return ranked(stats, RUN_ORDER, n)
+    return ranked(stats, hero_order(), n)
 
 
 def ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
