@@ -112,3 +112,14 @@ def doc_id(match_id: Column | str, player_slot: Column | str) -> Column:
 def message_key(match_id: Column | str) -> Column:
     """Topic message key: the match id as UTF-8 text, or ``unknown``."""
     return F.encode(F.coalesce(_col(match_id).cast("string"), F.lit("unknown")), "UTF-8")
+
+
+def with_evaluated_once(df, expr: Column, name: str):
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    Catalyst may copy a projected expression into every later use (filters
+    pushed below the projection, field extractions), which for a JSON parse
+    means parsing the same text once per extracted field. Producing the value
+    from a one-element generator pins it to a single evaluation.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

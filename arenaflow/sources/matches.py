@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arenaflow.functions.columns import with_evaluated_once
 from arenaflow.schemas import RAW_MATCH
 
 _CORRUPT = "_corrupt_record"
@@ -49,7 +50,7 @@ def parse_landing(files: DataFrame, content: str = "content") -> DataFrame:
     not documents; they give no events and are quarantined by the jobs.
     """
     parsed = F.from_json(F.col(content), _LANDING_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = files.withColumn("_parsed", parsed)
+    staged = with_evaluated_once(files, parsed, "_parsed")
     return (
         staged.withColumn("is_document", _is_object(content, "_parsed"))
         .withColumn("doc", F.col("_parsed").dropFields(_CORRUPT))
@@ -64,7 +65,7 @@ def archive_candidates(files: DataFrame, content: str = "content") -> DataFrame:
     the parser rather than materialised.
     """
     parsed = F.from_json(F.col(content), _ID_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = files.withColumn("_parsed", parsed)
+    staged = with_evaluated_once(files, parsed, "_parsed")
     return (
         staged.where(_is_object(content, "_parsed") & F.col("_parsed.match_id").isNotNull())
         .withColumn("match_id", F.col("_parsed.match_id"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arenaflow.functions.columns import with_evaluated_once
 from arenaflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 _CORRUPT = "_corrupt_record"
@@ -74,7 +75,8 @@ def slice_offsets(messages: DataFrame, ranges: OffsetRanges | None = None) -> Da
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``_event`` (the parsed 27 fields) and ``_reject`` to every message.
+    """Add ``_event`` (the parsed 27 fields, plus the parser's corrupt-record
+    text) and ``_reject`` to every message.
 
     A value decodes when it is valid UTF-8 holding one JSON object. Fields are
     taken by name; a field that is absent or of the wrong JSON type is NULL
@@ -84,7 +86,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = messages.withColumn("_parsed", parsed)
+    staged = with_evaluated_once(messages, parsed, "_parsed")
     p = F.col("_parsed")
     reject = (
         F.col("value").isNull()
@@ -92,7 +94,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         | p.isNull()
         | (p[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull())
     )
-    return staged.withColumn("_reject", reject).withColumn("_event", p.dropFields(_CORRUPT)).drop("_parsed")
+    return staged.withColumn("_reject", reject).withColumnRenamed("_parsed", "_event")
+
+
+def event_fields() -> list[Column]:
+    """The 27 event columns of a classified message, in order."""
+    return [F.col(f"_event.{c}").alias(c) for c in EVENT_COLUMNS]
 
 
 def decoded_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "msg_timestamp")) -> DataFrame:
@@ -102,7 +109,7 @@ def decoded_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "o
     redeliveries stay separate rows.
     """
     cls = classify_messages(messages.withColumnRenamed("timestamp", "msg_timestamp"))
-    return cls.where(~F.col("_reject")).select(*[F.col(k) for k in keep], "_event.*")
+    return cls.where(~F.col("_reject")).select(*[F.col(k) for k in keep], *event_fields())
 
 
 def all_decoded(messages: DataFrame) -> DataFrame:

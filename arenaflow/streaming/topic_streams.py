@@ -13,7 +13,7 @@ from arenaflow.operators import dashboard, stats
 from arenaflow.operators.upserts import upsert_events, upsert_into
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.versioned import VersionedTable
-from arenaflow.sources.topic import MESSAGE_ORDER, classify_messages
+from arenaflow.sources.topic import MESSAGE_ORDER, classify_messages, event_fields
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -60,7 +60,7 @@ def event_upsert_handler(tables: ServingTables, base: DataFrame | None, refresh_
                 ),
                 version=batch_id,
             )
-            events = cls.where(~F.col("_reject")).select(*MESSAGE_ORDER, "_event.*")
+            events = cls.where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
             serving = upsert_events(spark, tables.events, events, MESSAGE_ORDER, base=base, version=batch_id)
         finally:
             cls.unpersist()
@@ -109,7 +109,7 @@ def start_hero_stats(messages: DataFrame, out_root: str, checkpoint: str, trigge
     spark = messages.sparkSession
     sums_table = VersionedTable(spark, f"{out_root.rstrip('/')}/hero_sums")
     stats_table = VersionedTable(spark, f"{out_root.rstrip('/')}/hero_stats")
-    events = decode_stream(messages).where(~F.col("_reject")).select("_event.*")
+    events = decode_stream(messages).where(~F.col("_reject")).select(*event_fields())
     sums = stats.hero_sums(events)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +135,7 @@ def start_match_trends(messages: DataFrame, out_root: str, checkpoint: str, trig
     root = out_root.rstrip("/")
     matches_table = VersionedTable(spark, f"{root}/matches")
     trends_table = VersionedTable(spark, f"{root}/match_trends")
-    events = decode_stream(messages).where(~F.col("_reject")).select(*MESSAGE_ORDER, "_event.*")
+    events = decode_stream(messages).where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
     cols = ["duration", "radiant_win", "radiant_score", "dire_score"]
     latest = events.groupBy("match_id").agg(F.max(F.struct(*MESSAGE_ORDER, *cols)).alias("_m"))
 
