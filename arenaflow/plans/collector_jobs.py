@@ -247,3 +247,18 @@ def collector_run(spark: SparkSession, tables_dir: str, out_root: str | None = N
         read_table(spark, tables_dir, "event_index"),
         out_root,
     )
+
+
+def raw_landing_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file version decoded into the raw match fields.
+
+    One row per version: its path and modification time, ``is_document``
+    (the content is one JSON object) and the match fields the jobs read; a
+    field that is absent or of the wrong JSON type is NULL. Rejected versions
+    keep their row with NULL fields, so the scan accounts for every version.
+    """
+    from arenaflow.sources.matches import parse_landing
+
+    parsed = parse_landing(read_table(spark, tables_dir, "match_files"))
+    doc = [F.when(F.col("is_document"), F.col(f"doc.{f}")).alias(f) for f in parsed.schema["doc"].dataType.names]
+    return parsed.select("path", "modified_at", "is_document", *doc)
