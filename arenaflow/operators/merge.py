@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from arenaflow.operators.latest import latest_by
 
 # Update key sets up to this many rows are broadcast, so the stored table is
-# filtered in place instead of being shuffled.
-MERGE_BROADCAST_ROWS = 2_000_000
+# filtered in place instead of being shuffled. Keys are short strings or
+# numbers, so the bound keeps the broadcast to a few tens of megabytes.
+MERGE_BROADCAST_ROWS = 500_000
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -27,7 +28,7 @@ def keyed_merge(
     order: Sequence[str],
     columns: Sequence[str],
     broadcast_rows: int = MERGE_BROADCAST_ROWS,
-    materialize: bool = True,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Merge ``updates`` into ``current`` on ``keys`` (NULL equals NULL).
 
@@ -36,23 +37,26 @@ def keyed_merge(
     ``columns`` and ``order``. Applying the same updates twice gives the same
     table.
 
-    When the deduplicated update keys are few (checked after writing them to
-    the checkpoint folder), they are broadcast: untouched stored rows pass
-    through a broadcast anti join without a shuffle, and only touched rows
-    are re-aggregated. Otherwise stored and new rows meet in one aggregation.
+    ``strategy="auto"`` writes the deduplicated updates to the checkpoint
+    folder and counts their keys: when they are few they are broadcast, so
+    untouched stored rows pass through a broadcast anti join without a
+    shuffle and only touched rows are re-aggregated (the streaming case: a
+    small batch against a large table). Otherwise, or with
+    ``strategy="shuffle"`` (updates known to be large, such as a whole topic),
+    stored and new rows meet in one aggregation: a single shuffle, no
+    materialisation.
     """
     keys, order, columns = list(keys), list(order), list(columns)
     cols = keys + columns + order
-    upd = latest_by(updates.select(*cols), keys, order, columns + order)
     if current is None:
-        return upd.select(*cols)
+        return latest_by(updates.select(*cols), keys, order, columns + order).select(*cols)
     cur = current.select(*cols)
-    if materialize:
-        upd = upd.checkpoint()
-        small = upd.limit(broadcast_rows + 1).count() <= broadcast_rows
-    else:
-        small = False
-    if not small:
+    if strategy == "shuffle":
+        # One aggregation deduplicates the updates and merges them with the
+        # stored rows; partial aggregation collapses repeated keys map-side.
+        return latest_by(cur.unionByName(updates.select(*cols)), keys, order, columns + order).select(*cols)
+    upd = latest_by(updates.select(*cols), keys, order, columns + order).checkpoint()
+    if upd.limit(broadcast_rows + 1).count() > broadcast_rows:
         return latest_by(cur.unionByName(upd), keys, order, columns + order).select(*cols)
     keyset = F.broadcast(upd.select(*keys).alias("_k"))
     c = cur.alias("_c")

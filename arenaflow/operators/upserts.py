@@ -22,6 +22,7 @@ def upsert_into(
     columns: Sequence[str],
     base: DataFrame | None = None,
     version: int | None = None,
+    strategy: str = "auto",
 ) -> Version:
     """Merge ``updates`` into the table's current version and commit the result.
 
@@ -35,7 +36,7 @@ def upsert_into(
     if current is None and base is not None:
         types = dict(updates.select(*order).dtypes)
         current = base.select(*keys, *columns, *[F.lit(None).cast(types[o]).alias(o) for o in order])
-    merged = keyed_merge(current, updates, keys, order, columns)
+    merged = keyed_merge(current, updates, keys, order, columns, strategy=strategy)
     return table.commit(merged, version)
 
 
@@ -50,9 +51,10 @@ def upsert_events(
     order: Sequence[str],
     base: DataFrame | None = None,
     version: int | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Upsert events by serving document id; returns ``doc_id`` and the 27 columns."""
-    v = upsert_into(spark, table, with_doc_id(updates), ["doc_id"], order, EVENT_COLUMNS, base, version)
+    v = upsert_into(spark, table, with_doc_id(updates), ["doc_id"], order, EVENT_COLUMNS, base, version, strategy)
     return spark.read.parquet(v.path).select("doc_id", *EVENT_COLUMNS)
 
 

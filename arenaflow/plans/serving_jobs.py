@@ -35,7 +35,9 @@ def event_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = No
     out_root = out_root or run_folder(spark, "event_upsert")
     table = VersionedTable(spark, f"{out_root}/event_index")
     updates = topic_jobs.events(spark, tables_dir)
-    return upsert_events(spark, table, updates, topic.MESSAGE_ORDER, base=serving(spark, tables_dir))
+    return upsert_events(
+        spark, table, updates, topic.MESSAGE_ORDER, base=serving(spark, tables_dir), strategy="shuffle"
+    )
 
 
 def conform_serving(serving_rows: DataFrame) -> DataFrame:
