@@ -82,13 +82,14 @@ def hero_stats(events: DataFrame, stamp: str) -> DataFrame:
     return finalize_hero_stats(hero_sums(events), stamp).orderBy(*hero_order())
 
 
-def player_performance(events: DataFrame) -> DataFrame:
+def player_performance(events: DataFrame, ordered: bool = True) -> DataFrame:
     """Per ``(account_id, player_name)``: games, wins, averages, totals and win rate.
 
     NULL accounts named Anonymous form one group and a renamed account splits
     in two. The hot private account is absorbed by partial aggregation.
     Ordered by the rounded ``avg_kda`` descending, then account (NULL last)
-    and name.
+    and name; ``ordered=False`` skips the global sort when the rows are only
+    stored.
     """
     agg = events.groupBy("account_id", "player_name").agg(
         F.count(F.lit(1)).alias("games_played"),
@@ -104,7 +105,10 @@ def player_performance(events: DataFrame) -> DataFrame:
         F.sum("assists").cast("bigint").alias("total_assists"),
     )
     out = agg.withColumn("win_rate", half_up_ratio(F.col("wins") * F.lit(100), F.col("games_played")))
-    return out.select(*PLAYER_PERFORMANCE_COLUMNS).orderBy(
+    out = out.select(*PLAYER_PERFORMANCE_COLUMNS)
+    if not ordered:
+        return out
+    return out.orderBy(
         F.desc_nulls_last("avg_kda"), F.asc_nulls_last("account_id"), F.asc_nulls_last("player_name")
     )
 

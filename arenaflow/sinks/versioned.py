@@ -2,53 +2,62 @@
 
 Overwriting a Parquet path that the same plan reads destroys the data, and
 plain Parquet has no MERGE or DELETE. A versioned table is a folder of
-immutable version folders plus a small commit log; a write lands in a new
-folder and becomes current only when its commit record is appended. Readers
-always see a complete version. Replaying the same version number (a streaming
-batch id) writes a fresh folder and supersedes the earlier attempt, so
-replays are idempotent. Old versions are kept and can be read back.
+immutable version folders plus a commit folder of empty marker files. A
+write lands in a new version folder and becomes current only when its
+marker is created, so readers always see a complete version. Replaying the
+same version number (a streaming batch id) writes a fresh folder whose newer
+marker supersedes the earlier attempt, so replays are idempotent. Old
+versions stay readable. Markers are listed and created on the driver through
+the Hadoop FileSystem of the table's path (HDFS, object stores, local), so
+looking up the current version runs no Spark job.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-_LOG_SCHEMA = "version BIGINT, path STRING, committed_at TIMESTAMP"
+_COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
 class Version:
     version: int
     path: str
+    rows: int | None = None
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = f"{self.root}/_commits"
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
     def versions(self) -> list[Version]:
         """Committed versions, oldest first; the latest attempt wins per number."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log)
-            # The log holds one small record per commit, so it is read whole.
-            rows = (
-                log.groupBy("version")
-                .agg(F.max(F.struct("committed_at", "path")).alias("m"))
-                .select("version", "m.path")
-                .orderBy("version")
-                .collect()
-            )
-        except AnalysisException:
+        fs, log = self._fs_path(f"{self.root}/{_COMMITS}")
+        if not fs.exists(log):
             return []
-        return [Version(int(r["version"]), r["path"]) for r in rows]
+        latest: dict[int, tuple[int, str]] = {}
+        for status in fs.listStatus(log):
+            name = status.getPath().getName()
+            parts = name.split("-")
+            if len(parts) != 3 or not parts[0].isdigit():
+                continue
+            version, millis, token = int(parts[0]), int(parts[1]), parts[2]
+            if version not in latest or (millis, token) > latest[version]:
+                latest[version] = (millis, token)
+        return [
+            Version(v, f"{self.root}/v={v:012d}-{latest[v][1]}") for v in sorted(latest)
+        ]
 
     def current(self, before: int | None = None) -> Version | None:
         """The newest committed version, or the newest below ``before``."""
@@ -73,17 +82,23 @@ class VersionedTable:
         return self.current() is not None
 
     def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> Version:
-        """Write ``df`` as a new version folder, then append its commit record."""
+        """Write ``df`` as a new version folder, then create its commit marker.
+
+        The written row count is observed during the write itself, so no
+        second pass over the data is needed to report it.
+        """
         if version is None:
             cur = self.current()
             version = 0 if cur is None else cur.version + 1
-        path = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        token = uuid.uuid4().hex[:12]
+        path = f"{self.root}/v={version:012d}-{token}"
+        observation = Observation()
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        record = self.spark.createDataFrame(
-            [(int(version), path, datetime.now(timezone.utc))], _LOG_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self.log)
-        return Version(int(version), path)
+        rows = int(observation.get.get("rows", 0))
+        fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
+        fs.create(marker, False).close()
+        return Version(int(version), path, rows)
