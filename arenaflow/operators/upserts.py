@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import doc_id
 from arenaflow.operators.merge import keyed_merge
 from arenaflow.schemas import EVENT_COLUMNS, KEYED_RUN_HERO_COLUMNS
-from arenaflow.sinks.versioned import Version, VersionedTable
+from arenaflow.sinks.versioned import BlockedTable, Version, VersionedTable
 
 
 def upsert_into(
@@ -44,18 +44,49 @@ def with_doc_id(events: DataFrame) -> DataFrame:
     return events.withColumn("doc_id", doc_id("match_id", "player_slot"))
 
 
+# Match ids per serving block. Ids grow with time, so a batch of new matches
+# touches the newest blocks only, plus older ones for late redeliveries.
+MATCH_BLOCK = 1_000_000
+
+
+def match_block(match_id: str = "match_id", size: int = MATCH_BLOCK) -> Column:
+    """Serving block of a document: a range of match ids; NULL ids form block -1."""
+    return F.coalesce(F.floor(F.col(match_id) / F.lit(size)).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
 def upsert_events(
     spark: SparkSession,
-    table: VersionedTable,
+    table: BlockedTable,
     updates: DataFrame,
     order: Sequence[str],
     base: DataFrame | None = None,
     version: int | None = None,
     strategy: str = "auto",
+    block_size: int = MATCH_BLOCK,
 ) -> DataFrame:
-    """Upsert events by serving document id; returns ``doc_id`` and the 27 columns."""
-    v = upsert_into(spark, table, with_doc_id(updates), ["doc_id"], order, EVENT_COLUMNS, base, version, strategy)
-    return spark.read.parquet(v.path).select("doc_id", *EVENT_COLUMNS)
+    """Upsert events by serving document id; returns ``doc_id`` and the 27 columns.
+
+    Only the match-id blocks the updates touch are read, merged and
+    rewritten; the first commit writes ``base`` (the table's starting rows)
+    whole. The touched block numbers are collected to the driver; there is
+    one per id range, not per row.
+    """
+    cols = ["doc_id", *EVENT_COLUMNS]
+    upd = with_doc_id(updates).withColumn(table.block_col, match_block(size=block_size))
+    prior = table.manifest(version)
+    if prior is None:
+        current = None
+        if base is not None:
+            types = dict(upd.select(*order).dtypes)
+            current = base.select(*cols, *[F.lit(None).cast(types[o]).alias(o) for o in order]).withColumn(
+                table.block_col, match_block(size=block_size)
+            )
+    else:
+        touched = {int(r[0]) for r in upd.select(table.block_col).distinct().collect()}
+        current = table.read_blocks(touched, before=version)
+    merged = keyed_merge(current, upd, ["doc_id"], order, [*EVENT_COLUMNS, table.block_col], strategy=strategy)
+    table.commit_blocks(merged, version)
+    return table.read().select(*cols)
 
 
 def run_stats_upsert(spark: SparkSession, root: str, run_stats: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ def run_collector(
     is ``[]``.
     """
     from arenaflow.operators.upserts import upsert_events
-    from arenaflow.sinks.versioned import VersionedTable
+    from arenaflow.sinks.versioned import BlockedTable
 
     stamp = stamp or run_stamp()
     root = out_root.rstrip("/")
@@ -215,7 +215,7 @@ def run_collector(
     events.select(log_line().alias("line")).write.text(f"{root}/log_lines")
     encode_messages(events).write.mode("append").parquet(f"{root}/match_log_messages")
     upsert_events(
-        spark, VersionedTable(spark, f"{root}/event_index"), events, ["fetched_at", "player_pos"], base=serving_base
+        spark, BlockedTable(spark, f"{root}/event_index"), events, ["fetched_at", "player_pos"], base=serving_base
     )
     run_stats = stats.hero_stats_run(events_only(events), stamp)
     run_stats.write.parquet(f"{root}/run_hero_stats")

@@ -13,7 +13,7 @@ from arenaflow.operators import dashboard, reports
 from arenaflow.operators.upserts import upsert_events
 from arenaflow.plans import topic_jobs
 from arenaflow.schemas import EVENT_FIELDS
-from arenaflow.sinks.versioned import VersionedTable
+from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sinks.workspace import run_folder
 from arenaflow.sources import topic
 from arenaflow.sources.tables import read_table, read_table_or_none, table_path
@@ -33,7 +33,7 @@ def event_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = No
     and replaces the stored row whole; untouched rows stay.
     """
     out_root = out_root or run_folder(spark, "event_upsert")
-    table = VersionedTable(spark, f"{out_root}/event_index")
+    table = BlockedTable(spark, f"{out_root}/event_index")
     updates = topic_jobs.events(spark, tables_dir)
     return upsert_events(
         spark, table, updates, topic.MESSAGE_ORDER, base=serving(spark, tables_dir), strategy="shuffle"

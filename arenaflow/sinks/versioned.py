@@ -14,6 +14,7 @@ looking up the current version runs no Spark job.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -102,3 +103,107 @@ class VersionedTable:
         fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
         fs.create(marker, False).close()
         return Version(int(version), path, rows)
+
+
+def _read_text(spark: SparkSession, fs, hpath) -> str:
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class BlockedTable(VersionedTable):
+    """A versioned table split into blocks; a commit rewrites only the blocks it touches.
+
+    Rows carry an integer block number (for the serving event table, a range
+    of match ids, so new matches land in the newest blocks). A commit writes
+    the touched blocks, partitioned by block, into a fresh folder, and its
+    marker holds the manifest of every block's current folder. Reading the
+    table reads the folders in the manifest; a merge reads only the blocks it
+    touches, so its cost follows the batch, not the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, block_col: str = "block"):
+        super().__init__(spark, root)
+        self.block_col = block_col
+
+    def _markers(self) -> list[tuple[int, int, str, object]]:
+        fs, log = self._fs_path(f"{self.root}/{_COMMITS}")
+        if not fs.exists(log):
+            return []
+        found = []
+        for status in fs.listStatus(log):
+            parts = status.getPath().getName().split("-")
+            if len(parts) == 3 and parts[0].isdigit():
+                found.append((int(parts[0]), int(parts[1]), parts[2], status.getPath()))
+        return found
+
+    def manifest(self, before: int | None = None) -> tuple[int, dict[int, str]] | None:
+        """``(version, {block: folder})`` of the newest commit (below ``before``)."""
+        markers = [m for m in self._markers() if before is None or m[0] < before]
+        if not markers:
+            return None
+        version, _, _, hpath = max(markers, key=lambda m: (m[0], m[1], m[2]))
+        fs, _ = self._fs_path(f"{self.root}/{_COMMITS}")
+        text = _read_text(self.spark, fs, hpath)
+        return version, {int(k): v for k, v in json.loads(text).items()}
+
+    def versions(self) -> list[Version]:
+        latest: dict[int, tuple[int, str]] = {}
+        for version, millis, token, _ in self._markers():
+            if version not in latest or (millis, token) > latest[version]:
+                latest[version] = (millis, token)
+        return [Version(v, f"{self.root}/data/{latest[v][1]}") for v in sorted(latest)]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Every row of the current version (without the block column)."""
+        found = self.manifest(before)
+        if found is None or not found[1]:
+            return None
+        paths = [f"{folder}/{self.block_col}={b}" for b, folder in sorted(found[1].items())]
+        return self.spark.read.parquet(*paths)
+
+    def read_blocks(self, blocks: set[int], before: int | None = None) -> DataFrame | None:
+        """Rows of the given blocks only, with their block column restored."""
+        found = self.manifest(before)
+        if found is None:
+            return None
+        _, mapping = found
+        parts = [
+            self.spark.read.parquet(f"{mapping[b]}/{self.block_col}={b}").withColumn(self.block_col, F.lit(b).cast("bigint"))
+            for b in sorted(blocks) if b in mapping
+        ]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def commit_blocks(self, df: DataFrame, version: int | None = None, before: int | None = None) -> Version:
+        """Write the rows of the blocks present in ``df``; other blocks keep their folders.
+
+        ``df`` must hold every row of each block it contains (the merged
+        block), since a written block replaces the stored one whole.
+        """
+        prior = self.manifest(before if before is not None else version)
+        mapping = dict(prior[1]) if prior else {}
+        if version is None:
+            version = 0 if prior is None else prior[0] + 1
+        token = uuid.uuid4().hex[:12]
+        folder = f"{self.root}/data/{token}"
+        observation = Observation()
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("errorifexists").partitionBy(self.block_col).parquet(folder)
+        rows = int(observation.get.get("rows", 0))
+        fs, hfolder = self._fs_path(folder)
+        written = [st.getPath().getName() for st in fs.listStatus(hfolder)] if fs.exists(hfolder) else []
+        for name in written:
+            if name.startswith(f"{self.block_col}="):
+                mapping[int(name.split("=", 1)[1])] = folder
+        fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
+        out = fs.create(marker, False)
+        out.write(bytearray(json.dumps({str(k): v for k, v in mapping.items()}).encode("utf-8")))
+        out.close()
+        return Version(int(version), folder, rows)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.operators.events import player_events
-from arenaflow.operators.upserts import upsert_events, upsert_into
+from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events, upsert_into
 from arenaflow.plans.collector_jobs import encode_messages, latest_archive
 from arenaflow.schemas import EVENT_COLUMNS
-from arenaflow.sinks.versioned import VersionedTable
+from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.matches import parse_landing
 from arenaflow.streaming.topic_streams import _start
 
@@ -24,7 +24,7 @@ class LandingTables:
         self.archive = VersionedTable(spark, f"{self.root}/raw_archive")
         self.quarantine = VersionedTable(spark, f"{self.root}/quarantine")
         self.topic = VersionedTable(spark, f"{self.root}/match_log_messages")
-        self.events = VersionedTable(spark, f"{self.root}/event_index")
+        self.events = BlockedTable(spark, f"{self.root}/event_index")
 
 
 def _archive_batch(spark, tables: LandingTables, batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +52,12 @@ def archive_table(spark, out_root: str) -> DataFrame | None:
 
 
 def start_ingest(
-    files: DataFrame, heroes: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None
+    files: DataFrame,
+    heroes: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    block_size: int = MATCH_BLOCK,
 ) -> StreamingQuery:
     """Ingest landed file versions: quarantine, archive, publish and upsert per batch.
 
@@ -77,7 +82,7 @@ def start_ingest(
             docs = parsed.where("is_document").select("path", "modified_at", "doc.*")
             events = player_events(docs, heroes, "modified_at", keep=("modified_at", "path")).persist()
             tables.topic.commit(encode_messages(events), version=batch_id)
-            upsert_events(spark, tables.events, events, INGEST_ORDER, version=batch_id)
+            upsert_events(spark, tables.events, events, INGEST_ORDER, version=batch_id, block_size=block_size)
         finally:
             if events is not None:
                 events.unpersist()

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.functions.columns import run_stamp
 from arenaflow.operators import dashboard, stats
-from arenaflow.operators.upserts import upsert_events, upsert_into
+from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events, upsert_into
 from arenaflow.schemas import EVENT_COLUMNS
-from arenaflow.sinks.versioned import VersionedTable
+from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.topic import MESSAGE_ORDER, classify_messages, event_fields
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -34,14 +34,16 @@ class ServingTables:
 
     def __init__(self, spark, root: str):
         self.root = root.rstrip("/")
-        self.events = VersionedTable(spark, f"{self.root}/event_index")
+        self.events = BlockedTable(spark, f"{self.root}/event_index")
         self.rejects = VersionedTable(spark, f"{self.root}/rejects")
         self.top20 = VersionedTable(spark, f"{self.root}/panel_hero_pick_top20")
         self.share = VersionedTable(spark, f"{self.root}/panel_hero_pick_share")
         self.team_result = VersionedTable(spark, f"{self.root}/panel_team_result")
 
 
-def event_upsert_handler(tables: ServingTables, base: DataFrame | None, refresh_panels: bool = False) -> BatchHandler:
+def event_upsert_handler(
+    tables: ServingTables, base: DataFrame | None, refresh_panels: bool = False, block_size: int = MATCH_BLOCK
+) -> BatchHandler:
     """foreachBatch body: quarantine rejects, upsert events, optionally refresh the panels.
 
     Every write is committed as version ``batch_id``; the upsert reads the
@@ -61,7 +63,9 @@ def event_upsert_handler(tables: ServingTables, base: DataFrame | None, refresh_
                 version=batch_id,
             )
             events = cls.where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
-            serving = upsert_events(spark, tables.events, events, MESSAGE_ORDER, base=base, version=batch_id)
+            serving = upsert_events(
+                spark, tables.events, events, MESSAGE_ORDER, base=base, version=batch_id, block_size=block_size
+            )
         finally:
             cls.unpersist()
         if refresh_panels:
@@ -80,10 +84,14 @@ def start_event_upsert(
     base: DataFrame | None = None,
     refresh_panels: bool = False,
     trigger: dict | None = None,
+    block_size: int = MATCH_BLOCK,
 ) -> StreamingQuery:
-    """Keep the serving event table under ``out_root`` current from a message stream."""
+    """Keep the serving event table under ``out_root`` current from a message stream.
+
+    Each micro-batch rewrites only the match-id blocks it touches.
+    """
     tables = ServingTables(messages.sparkSession, out_root)
-    return _start(messages, event_upsert_handler(tables, base, refresh_panels), checkpoint, trigger)
+    return _start(messages, event_upsert_handler(tables, base, refresh_panels, block_size), checkpoint, trigger)
 
 
 def serving_table(spark, out_root: str) -> DataFrame | None:

@@ -52,13 +52,16 @@ def test_stream_event_upsert_equals_batch_across_restart(spark, data_root, topic
     base = read_table(spark, f"{data_root}/sf0.01", "event_index")
     ck = f"{scratch_dir}/ck"
     _feed(spark, landing, staged[:2])
+    # Small blocks, so batches touch some blocks and leave others in place.
     _run(lambda: topic_streams.start_event_upsert(message_stream(spark, f"{landing}/*", 1), scratch_dir, ck, base=base,
-                                                  refresh_panels=True))
+                                                  refresh_panels=True, block_size=2_000))
     _feed(spark, landing, staged[2:])
     _run(lambda: topic_streams.start_event_upsert(message_stream(spark, f"{landing}/*", 1), scratch_dir, ck, base=base,
-                                                  refresh_panels=True))
+                                                  refresh_panels=True, block_size=2_000))
     tables = topic_streams.ServingTables(spark, scratch_dir)
     assert [v.version for v in tables.events.versions()] == [0, 1, 2, 3]
+    _, blocks = tables.events.manifest()
+    assert len(blocks) > 4 and len(set(blocks.values())) > 1
     expected = serving_jobs.event_upsert(spark, f"{data_root}/sf0.01", f"{scratch_dir}/batch")
     _same(topic_streams.serving_table(spark, scratch_dir), expected)
     panel = tables.top20.read().select("rank", "hero_name", "pick_count")
@@ -111,7 +114,7 @@ def test_stream_ingest_publishes_once_and_upserts(spark, data_root, scratch_dir)
     heroes = hero_dim(spark, sf)
     for _ in range(2):
         _run(lambda: landing_streams.start_ingest(file_version_stream(spark, f"{landing}/*", 1), heroes, scratch_dir,
-                                                  f"{scratch_dir}/ck"))
+                                                  f"{scratch_dir}/ck", block_size=5_000))
     tables = landing_streams.LandingTables(spark, scratch_dir)
     serving = landing_streams.ingested_serving(spark, scratch_dir)
     published = tables.topic.read_all()
