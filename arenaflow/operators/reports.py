@@ -15,16 +15,17 @@ def redelivery_report(events: DataFrame) -> DataFrame:
     Per match: ``messages`` (events), ``slots`` (distinct player slots, NULL
     one value), ``max_copies`` (most events on one slot) and ``changed_slots``
     (slots whose copies differ in any field but the download stamp, NULL
-    equal to NULL). Two aggregations; the first is keyed by (match, slot).
+    equal to NULL). A slot's copies differ exactly when the smallest and the
+    greatest copy differ, so each slot needs only ``min`` and ``max``, both
+    combined map-side, instead of a distinct count that shuffles every copy.
     """
     fields = [c for c in EVENT_COLUMNS if c != "timestamp"]
+    copy = F.struct(*fields)
     per_slot = (
         events.where(F.col("match_id").isNotNull())
         .groupBy("match_id", "player_slot")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*fields)).alias("variants"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(copy).alias("_lo"), F.max(copy).alias("_hi"))
+        .withColumn("changed", ~F.col("_lo").eqNullSafe(F.col("_hi")))
     )
     return (
         per_slot.groupBy("match_id")
@@ -32,7 +33,7 @@ def redelivery_report(events: DataFrame) -> DataFrame:
             F.sum("copies").cast("bigint").alias("messages"),
             F.count(F.lit(1)).alias("slots"),
             F.max("copies").cast("bigint").alias("max_copies"),
-            F.count_if(F.col("variants") > 1).alias("changed_slots"),
+            F.count_if(F.col("changed")).alias("changed_slots"),
         )
         .where(F.col("max_copies") > 1)
     )
