@@ -99,11 +99,6 @@ def py_text(c: Column | str) -> Column:
     return F.coalesce(c.cast("string"), F.lit("None"))
 
 
-def py_bool_text(c: Column | str) -> Column:
-    c = _col(c)
-    return F.when(c.isNull(), F.lit("None")).when(c, F.lit("True")).otherwise(F.lit("False"))
-
-
 def doc_id(match_id: Column | str, player_slot: Column | str) -> Column:
     """Serving document id ``<match_id>_<player_slot>``, a NULL part written as None."""
     return F.concat(py_text(match_id), F.lit("_"), py_text(player_slot))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.functions import columns as C
-from arenaflow.operators.joins import broadcast_if_small
+from arenaflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from arenaflow.schemas import EVENT_COLUMNS, PLAYER_STATS
 
 
@@ -19,7 +19,7 @@ def player_events(
     heroes: DataFrame,
     stamp: Column | str = "fetched_at",
     keep: tuple[str, ...] = (),
-    broadcast_rows: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Flatten match documents into the 27-column player event.
 
@@ -67,7 +67,7 @@ def player_events(
     )
 
     dim = heroes.select(F.col("hero_id").cast("int").alias("hero_id"), F.col("hero_name").alias("_dim_name"))
-    dim = broadcast_if_small(dim) if broadcast_rows is None else broadcast_if_small(dim, broadcast_rows)
+    dim = broadcast_if_small(dim, broadcast_rows)
     named = shaped.join(dim, "hero_id", "left").withColumn(
         "hero_name",
         F.coalesce(F.col("_dim_name"), F.format_string("Unknown Hero (%d)", F.col("hero_id"))),

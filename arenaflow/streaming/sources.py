@@ -8,6 +8,8 @@ MESSAGE_DDL = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
 )
 FILE_VERSION_DDL = "path STRING, modified_at TIMESTAMP, content STRING"
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,6 +50,7 @@ def landing_json_stream(spark: SparkSession, path: str) -> DataFrame:
 
     return (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_DDL)
         .load(path)
         .select(
             F.col("path"),
