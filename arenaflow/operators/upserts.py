@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,17 @@ def match_block(match_id: str = "match_id", size: int = MATCH_BLOCK) -> Column:
     return F.coalesce(F.floor(F.col(match_id) / F.lit(size)).cast("bigint"), F.lit(-1).cast("bigint"))
 
 
-def upsert_events(
+@dataclass
+class EventUpsert:
+    """An event upsert's result: the whole table and the touched part before and after."""
+
+    serving: DataFrame
+    before: DataFrame | None
+    after: DataFrame
+    first: bool
+
+
+def upsert_events_detailed(
     spark: SparkSession,
     table: BlockedTable,
     updates: DataFrame,
@@ -63,13 +74,14 @@ def upsert_events(
     version: int | None = None,
     strategy: str = "auto",
     block_size: int = MATCH_BLOCK,
-) -> DataFrame:
-    """Upsert events by serving document id; returns ``doc_id`` and the 27 columns.
-
-    Only the match-id blocks the updates touch are read, merged and
-    rewritten; the first commit writes ``base`` (the table's starting rows)
-    whole. The touched block numbers are collected to the driver; there is
-    one per id range, not per row.
+) -> EventUpsert:
+    """Upsert events by serving document id, only in the match-id blocks touched.
+
+    Only the blocks the updates touch are read, merged and rewritten; the
+    first commit writes ``base`` (the table's starting rows) whole. The
+    touched block numbers are collected to the driver; there is one per id
+    range, not per row. ``before`` holds the touched blocks' stored rows (the
+    base on a first commit) and ``after`` the same blocks once merged.
     """
     cols = ["doc_id", *EVENT_COLUMNS]
     upd = with_doc_id(updates).withColumn(table.block_col, match_block(size=block_size))
@@ -85,8 +97,28 @@ def upsert_events(
         touched = {int(r[0]) for r in upd.select(table.block_col).distinct().collect()}
         current = table.read_blocks(touched, before=version)
     merged = keyed_merge(current, upd, ["doc_id"], order, [*EVENT_COLUMNS, table.block_col], strategy=strategy)
-    table.commit_blocks(merged, version)
-    return table.read().select(*cols)
+    written = table.commit_blocks(merged, version)
+    serving = table.read().select(*cols)
+    if prior is None:
+        after = serving
+    else:
+        after = table.read_blocks(set(written.blocks)).select(*cols)
+    before = None if current is None else current.select(*cols)
+    return EventUpsert(serving, before, after, prior is None)
+
+
+def upsert_events(
+    spark: SparkSession,
+    table: BlockedTable,
+    updates: DataFrame,
+    order: Sequence[str],
+    base: DataFrame | None = None,
+    version: int | None = None,
+    strategy: str = "auto",
+    block_size: int = MATCH_BLOCK,
+) -> DataFrame:
+    """Upsert events by serving document id; returns ``doc_id`` and the 27 columns."""
+    return upsert_events_detailed(spark, table, updates, order, base, version, strategy, block_size).serving
 
 
 def run_stats_upsert(spark: SparkSession, root: str, run_stats: DataFrame) -> DataFrame:

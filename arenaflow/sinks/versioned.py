@@ -30,6 +30,7 @@ class Version:
     version: int
     path: str
     rows: int | None = None
+    blocks: tuple[int, ...] = ()
 
 
 class VersionedTable:
@@ -165,21 +166,21 @@ class BlockedTable(VersionedTable):
         return self.spark.read.parquet(*paths)
 
     def read_blocks(self, blocks: set[int], before: int | None = None) -> DataFrame | None:
-        """Rows of the given blocks only, with their block column restored."""
+        """Rows of the given blocks only, with their block column restored.
+
+        One scan over all the blocks' folders; the block number is read back
+        from each file's path, so the plan stays one scan however many blocks
+        a batch touches.
+        """
         found = self.manifest(before)
         if found is None:
             return None
         _, mapping = found
-        parts = [
-            self.spark.read.parquet(f"{mapping[b]}/{self.block_col}={b}").withColumn(self.block_col, F.lit(b).cast("bigint"))
-            for b in sorted(blocks) if b in mapping
-        ]
-        if not parts:
+        paths = [f"{mapping[b]}/{self.block_col}={b}" for b in sorted(blocks) if b in mapping]
+        if not paths:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        block = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.block_col}=(-?[0-9]+)/", 1)
+        return self.spark.read.parquet(*paths).withColumn(self.block_col, block.cast("bigint"))
 
     def commit_blocks(self, df: DataFrame, version: int | None = None, before: int | None = None) -> Version:
         """Write the rows of the blocks present in ``df``; other blocks keep their folders.
@@ -199,11 +200,13 @@ class BlockedTable(VersionedTable):
         rows = int(observation.get.get("rows", 0))
         fs, hfolder = self._fs_path(folder)
         written = [st.getPath().getName() for st in fs.listStatus(hfolder)] if fs.exists(hfolder) else []
+        blocks = []
         for name in written:
             if name.startswith(f"{self.block_col}="):
-                mapping[int(name.split("=", 1)[1])] = folder
+                blocks.append(int(name.split("=", 1)[1]))
+                mapping[blocks[-1]] = folder
         fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
         out = fs.create(marker, False)
         out.write(bytearray(json.dumps({str(k): v for k, v in mapping.items()}).encode("utf-8")))
         out.close()
-        return Version(int(version), folder, rows)
+        return Version(int(version), folder, rows, tuple(sorted(blocks)))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.functions.columns import run_stamp
 from arenaflow.operators import dashboard, stats
-from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events, upsert_into
+from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events_detailed, upsert_into
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.topic import MESSAGE_ORDER, classify_messages, event_fields
@@ -39,6 +39,8 @@ class ServingTables:
         self.top20 = VersionedTable(spark, f"{self.root}/panel_hero_pick_top20")
         self.share = VersionedTable(spark, f"{self.root}/panel_hero_pick_share")
         self.team_result = VersionedTable(spark, f"{self.root}/panel_team_result")
+        self.hero_counts = VersionedTable(spark, f"{self.root}/hero_pick_counts")
+        self.pair_counts = VersionedTable(spark, f"{self.root}/team_result_counts")
 
 
 def event_upsert_handler(
@@ -50,6 +52,9 @@ def event_upsert_handler(
     newest version below it, so replaying a batch gives the same table. A
     later copy wins by publish time, partition and offset, even when it
     arrived in an earlier batch, because the stored rows keep those columns.
+    Panels are refreshed from running counts per hero name and per (team,
+    result), updated by the rows the batch replaced and wrote, so a refresh
+    never rescans the serving table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,20 +68,39 @@ def event_upsert_handler(
                 version=batch_id,
             )
             events = cls.where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
-            serving = upsert_events(
+            result = upsert_events_detailed(
                 spark, tables.events, events, MESSAGE_ORDER, base=base, version=batch_id, block_size=block_size
             )
         finally:
             cls.unpersist()
         if refresh_panels:
-            top = dashboard.hero_pick_top(serving)
-            tables.top20.commit(top, version=batch_id)
-            tables.share.commit(dashboard.hero_pick_share(top), version=batch_id)
-            tables.team_result.commit(dashboard.team_result_breakdown(serving), version=batch_id)
+            refresh_panel_tables(tables, result, batch_id)
 
     return handle
 
 
+def refresh_panel_tables(tables: ServingTables, result, batch_id: int) -> None:
+    """Update the running panel counts with one upsert and commit the three panels."""
+    before = None if result.first else result.before
+    hero_prev = None if result.first else tables.hero_counts.read(before=batch_id)
+    pair_prev = None if result.first else tables.pair_counts.read(before=batch_id)
+    heroes = tables.hero_counts.commit(
+        dashboard.apply_count_delta(hero_prev, before, result.after, dashboard.hero_pick_counts,
+                                    ["hero_name"], "pick_count"),
+        version=batch_id,
+    )
+    pairs = tables.pair_counts.commit(
+        dashboard.apply_count_delta(pair_prev, before, result.after, dashboard.team_result_counts,
+                                    ["team", "result"], "result_count"),
+        version=batch_id,
+    )
+    spark = result.after.sparkSession
+    top = dashboard.top_from_counts(spark.read.parquet(heroes.path))
+    tables.top20.commit(top, version=batch_id)
+    tables.share.commit(dashboard.hero_pick_share(top), version=batch_id)
+    tables.team_result.commit(dashboard.breakdown_from_counts(spark.read.parquet(pairs.path)), version=batch_id)
+
+
 def start_event_upsert(
     messages: DataFrame,
     out_root: str,

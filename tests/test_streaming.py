@@ -65,8 +65,11 @@ def test_stream_event_upsert_equals_batch_across_restart(spark, data_root, topic
     expected = serving_jobs.event_upsert(spark, f"{data_root}/sf0.01", f"{scratch_dir}/batch")
     _same(topic_streams.serving_table(spark, scratch_dir), expected)
     panel = tables.top20.read().select("rank", "hero_name", "pick_count")
-    from arenaflow.operators.dashboard import hero_pick_top
-    _same(panel, hero_pick_top(expected))
+    from arenaflow.operators import dashboard
+    _same(panel, dashboard.hero_pick_top(expected))
+    _same(tables.team_result.read(), dashboard.team_result_breakdown(expected))
+    _same(tables.hero_counts.read(), dashboard.hero_pick_counts(expected))
+    _same(tables.pair_counts.read(), dashboard.team_result_counts(expected))
     rejects = tables.rejects.read_all()
     assert rejects.count() == topic_jobs.topic_rejects(spark, f"{data_root}/sf0.01").count()
 
