@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import parse_iso_instant
 from arenaflow.operators import dashboard, reports
-from arenaflow.operators.upserts import upsert_events
+from arenaflow.operators.upserts import MATCH_BLOCK, match_block, upsert_events
 from arenaflow.plans import topic_jobs
 from arenaflow.schemas import EVENT_FIELDS
 from arenaflow.sinks.versioned import BlockedTable, VersionedTable
@@ -66,18 +66,45 @@ def serving_conform(spark: SparkSession, tables_dir: str, out_root: str | None =
     return spark.table(name)
 
 
+def purge_blocked(table: BlockedTable, predicate, base: DataFrame | None = None, block_size: int = MATCH_BLOCK):
+    """Delete the rows matching ``predicate`` from a blocked serving table.
+
+    Only blocks holding a matching row are read and rewritten (a block left
+    empty is dropped); the first purge of a table starting from ``base``
+    writes it whole. Returns ``(deleted, remaining)``.
+    """
+    spark = table.spark
+    prior = table.manifest()
+    if prior is None:
+        if base is None:
+            return 0, 0
+        rows = base.withColumn(table.block_col, match_block(size=block_size))
+        counts = rows.agg(F.count_if(predicate).alias("d"), F.count_if(~predicate).alias("r")).first()
+        table.commit_blocks(rows.where(~predicate))
+        return int(counts["d"]), int(counts["r"])
+    # One scan counts the matches and names the blocks holding them (a set
+    # bounded by the number of blocks, not rows).
+    stats = table.read_blocks(set(prior[1])).agg(
+        F.count_if(predicate).alias("d"),
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(predicate, F.col(table.block_col))).alias("blocks"),
+    ).first()
+    deleted, total = int(stats["d"]), int(stats["n"])
+    if deleted:
+        touched = {int(b) for b in stats["blocks"]}
+        table.commit_blocks(table.read_blocks(touched).where(~predicate), touched=touched)
+    return deleted, total - deleted
+
+
 def purge_unknown_hero(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Remove hero id 0 documents into a new table version; report deleted and remaining.
+    """Remove hero id 0 documents from the serving table into a new version; report counts.
 
-    NULL hero ids stay. The counts come from one pass over the stored table.
+    NULL hero ids stay. A second purge of the same table deletes nothing.
     """
     out_root = out_root or run_folder(spark, "purge_unknown_hero")
-    table = VersionedTable(spark, f"{out_root}/event_index")
-    current = table.read() or serving(spark, tables_dir)
-    is_zero = F.col("hero_id").eqNullSafe(0)
-    table.commit(current.where(~is_zero))
-    counts = current.agg(F.count_if(is_zero).alias("deleted"), F.count_if(~is_zero).alias("remaining"))
-    return counts.select(F.lit(SERVING).alias("table_name"), "deleted", "remaining")
+    table = BlockedTable(spark, f"{out_root}/event_index")
+    deleted, remaining = purge_blocked(table, F.col("hero_id").eqNullSafe(0), base=serving(spark, tables_dir))
+    return spark.createDataFrame([(SERVING, deleted, remaining)], "table_name STRING, deleted BIGINT, remaining BIGINT")
 
 
 def serving_counts(

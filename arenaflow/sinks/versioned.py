@@ -182,11 +182,18 @@ class BlockedTable(VersionedTable):
         block = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.block_col}=(-?[0-9]+)/", 1)
         return self.spark.read.parquet(*paths).withColumn(self.block_col, block.cast("bigint"))
 
-    def commit_blocks(self, df: DataFrame, version: int | None = None, before: int | None = None) -> Version:
+    def commit_blocks(
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        before: int | None = None,
+        touched: set[int] | None = None,
+    ) -> Version:
         """Write the rows of the blocks present in ``df``; other blocks keep their folders.
 
         ``df`` must hold every row of each block it contains (the merged
-        block), since a written block replaces the stored one whole.
+        block), since a written block replaces the stored one whole. Blocks in
+        ``touched`` that ``df`` leaves empty are dropped from the table.
         """
         prior = self.manifest(before if before is not None else version)
         mapping = dict(prior[1]) if prior else {}
@@ -205,6 +212,8 @@ class BlockedTable(VersionedTable):
             if name.startswith(f"{self.block_col}="):
                 blocks.append(int(name.split("=", 1)[1]))
                 mapping[blocks[-1]] = folder
+        for emptied in (touched or set()) - set(blocks):
+            mapping.pop(emptied, None)
         fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
         out = fs.create(marker, False)
         out.write(bytearray(json.dumps({str(k): v for k, v in mapping.items()}).encode("utf-8")))
