@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.functions.columns import message_key, run_stamp
-from arenaflow.functions.text import event_json, log_line, report_line
+from arenaflow.functions.columns import run_stamp
+from arenaflow.functions.text import log_line, report_line
 from arenaflow.operators import reports, stats
 from arenaflow.operators.events import events_only, player_events as derive_events
 from arenaflow.operators.latest import latest_by
@@ -19,6 +19,7 @@ from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.workspace import run_folder
 from arenaflow.sources import heroes as hero_source
 from arenaflow.sources import topic
+from arenaflow.sources.topic import encode_messages
 from arenaflow.sources.tables import read_table, table_path
 
 ARCHIVE_DDL = "match_id BIGINT, raw STRING, archived_at TIMESTAMP"
@@ -62,11 +63,6 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_events(spark, tables_dir).select(log_line().alias("line"))
 
 
-def encode_messages(events: DataFrame) -> DataFrame:
-    """Keyed messages: key is the match id text (or ``unknown``), value the event JSON."""
-    return events.select(message_key("match_id").alias("key"), F.encode(event_json(), "UTF-8").alias("value"))
-
-
 def topic_encode(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Encode player events as messages and append them to a keyed message table."""
     out_path = out_path or f"{run_folder(spark, 'topic_encode')}/match_log_messages"
@@ -209,7 +205,10 @@ def run_collector(
         return spark.createDataFrame([(0, 0, 0, 0)], COLLECTOR_SUMMARY_DDL)
 
     write_archive(spark, latest_documents(docs), f"{root}/raw_archive")
-    derive_events(docs, heroes, "fetched_at", keep=("fetched_at",)).write.parquet(f"{root}/player_events")
+    sent = Observation()
+    derive_events(docs, heroes, "fetched_at", keep=("fetched_at",)).observe(
+        sent, F.count(F.lit(1)).alias("events")
+    ).write.parquet(f"{root}/player_events")
     events = spark.read.parquet(f"{root}/player_events")
 
     events.select(log_line().alias("line")).write.text(f"{root}/log_lines")
@@ -217,8 +216,10 @@ def run_collector(
     upsert_events(
         spark, BlockedTable(spark, f"{root}/event_index"), events, ["fetched_at", "player_pos"], base=serving_base
     )
-    run_stats = stats.hero_stats_run(events_only(events), stamp)
-    run_stats.write.parquet(f"{root}/run_hero_stats")
+    groups = Observation()
+    stats.hero_stats_run(events_only(events), stamp).observe(groups, F.count(F.lit(1)).alias("groups")).write.parquet(
+        f"{root}/run_hero_stats"
+    )
     run_stats = spark.read.parquet(f"{root}/run_hero_stats")
     run_stats_upsert(spark, f"{root}/hero_stats", run_stats)
     snapshot_json(run_stats).coalesce(1).write.text(f"{root}/hero_stats.json")
@@ -231,8 +232,8 @@ def run_collector(
     summary = (
         int(collected["matches_collected"]),
         int(collected["matches_with_events"]),
-        events.count(),
-        run_stats.count(),
+        int(sent.get["events"]),
+        int(groups.get["groups"]),
     )
     return spark.createDataFrame([summary], COLLECTOR_SUMMARY_DDL)
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.functions.columns import with_evaluated_once
+from arenaflow.functions.columns import message_key, with_evaluated_once
+from arenaflow.functions.text import event_json
 from arenaflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 _CORRUPT = "_corrupt_record"
@@ -125,6 +126,11 @@ def rejects(messages: DataFrame) -> DataFrame:
     return cls.where(F.col("_reject")).select("partition", "offset", "key", "value", "timestamp")
 
 
+def encode_messages(events: DataFrame) -> DataFrame:
+    """Keyed messages: key is the match id text (or ``unknown``), value the event JSON."""
+    return events.select(message_key("match_id").alias("key"), F.encode(event_json(), "UTF-8").alias("value"))
+
+
 def partition_summary(messages: DataFrame) -> DataFrame:
     """Per (topic, partition): message count, offset range, publish-time range and NULL values."""
     return messages.groupBy("topic", "partition").agg(

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.operators.events import player_events
 from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events, upsert_into
-from arenaflow.plans.collector_jobs import encode_messages, latest_archive
+from arenaflow.plans.collector_jobs import latest_archive
+from arenaflow.sources.topic import encode_messages
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.matches import parse_landing

@@ -2,9 +2,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from arenaflow.plans.collector_jobs import encode_messages
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sources import topic
+from arenaflow.sources.topic import encode_messages
 from tests.golden import heroes_df, matches_df
 from arenaflow.operators.events import events_only, player_events
 
