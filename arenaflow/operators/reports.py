@@ -79,12 +79,12 @@ def serving_vs_topic(topic_events: DataFrame, serving: DataFrame) -> DataFrame:
     """Per match: distinct slots published and served, and which side has it."""
 
     def slots(df: DataFrame, name: str) -> DataFrame:
+        # A single distinct aggregate shuffles once, by match id; the struct
+        # keeps a NULL slot as one value.
         return (
             df.where(F.col("match_id").isNotNull())
-            .select("match_id", "player_slot")
-            .distinct()
             .groupBy("match_id")
-            .agg(F.count(F.lit(1)).alias(name))
+            .agg(F.count_distinct(F.struct("player_slot")).alias(name))
         )
 
     joined = slots(topic_events, "topic_slots").join(slots(serving, "served_slots"), "match_id", "full_outer")

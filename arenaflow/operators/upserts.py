@@ -98,11 +98,14 @@ def upsert_events_detailed(
         current = table.read_blocks(touched, before=version)
     merged = keyed_merge(current, upd, ["doc_id"], order, [*EVENT_COLUMNS, table.block_col], strategy=strategy)
     written = table.commit_blocks(merged, version)
-    serving = table.read().select(*cols)
+    empty = spark.createDataFrame([], merged.select(*cols).schema)
+    stored = table.read()
+    serving = empty if stored is None else stored.select(*cols)
     if prior is None:
         after = serving
     else:
-        after = table.read_blocks(set(written.blocks)).select(*cols)
+        touched_after = table.read_blocks(set(written.blocks))
+        after = empty if touched_after is None else touched_after.select(*cols)
     before = None if current is None else current.select(*cols)
     return EventUpsert(serving, before, after, prior is None)
 
