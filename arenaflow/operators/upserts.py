@@ -50,9 +50,15 @@ def with_doc_id(events: DataFrame) -> DataFrame:
 MATCH_BLOCK = 1_000_000
 
 
-def match_block(match_id: str = "match_id", size: int = MATCH_BLOCK) -> Column:
-    """Serving block of a document: a range of match ids; NULL ids form block -1."""
-    return F.coalesce(F.floor(F.col(match_id) / F.lit(size)).cast("bigint"), F.lit(-1).cast("bigint"))
+def match_block(doc: str = "doc_id", size: int = MATCH_BLOCK) -> Column:
+    """Serving block of a document: the range of the match id that starts its id.
+
+    The block is a function of the key alone, so every copy of a document
+    lands in the same block even where a stored row lost its ``match_id``.
+    Ids without a numeric match part (``None_3``, random ids) form block -1.
+    """
+    match_part = F.regexp_extract(F.col(doc), r"^([0-9]+)_", 1).try_cast("bigint")
+    return F.coalesce(F.floor(match_part / F.lit(size)).cast("bigint"), F.lit(-1).cast("bigint"))
 
 
 @dataclass

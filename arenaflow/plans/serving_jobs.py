@@ -78,7 +78,7 @@ def purge_blocked(table: BlockedTable, predicate, base: DataFrame | None = None,
     if prior is None:
         if base is None:
             return 0, 0
-        rows = base.withColumn(table.block_col, match_block(size=block_size))
+        rows = base.withColumn(table.block_col, match_block(size=block_size))  # keyed by doc_id
         counts = rows.agg(F.count_if(predicate).alias("d"), F.count_if(~predicate).alias("r")).first()
         table.commit_blocks(rows.where(~predicate))
         return int(counts["d"]), int(counts["r"])

@@ -129,3 +129,30 @@ def test_stream_ingest_publishes_once_and_upserts(spark, data_root, scratch_dir)
     assert serving.count() == events.select(F.concat_ws("_", F.coalesce(F.col("match_id").cast("string"), F.lit("None")),
                                                         F.col("player_slot").cast("string"))).distinct().count()
     assert serving.groupBy("doc_id").count().where("count > 1").count() == 0
+
+
+def test_replayed_batch_leaves_the_same_table(spark, data_root, scratch_dir):
+    msgs = read_table(spark, f"{data_root}/odd", "match_log_messages")
+    base = read_table(spark, f"{data_root}/odd", "event_index")
+    early = msgs.where(F.col("offset") % 2 == 0)
+    late = msgs.where(F.col("offset") % 2 == 1)
+
+    def run(root, replay):
+        tables = topic_streams.ServingTables(spark, root)
+        handle = topic_streams.event_upsert_handler(tables, base, refresh_panels=True, block_size=5_000)
+        handle(early, 0)
+        if replay:
+            handle(early, 0)
+        handle(late, 1)
+        if replay:
+            handle(late, 1)
+        return tables
+
+    once = run(f"{scratch_dir}/once", False)
+    twice = run(f"{scratch_dir}/twice", True)
+    _same(topic_streams.serving_table(spark, f"{scratch_dir}/once"), topic_streams.serving_table(spark, f"{scratch_dir}/twice"))
+    _same(once.top20.read(), twice.top20.read())
+    _same(once.hero_counts.read(), twice.hero_counts.read())
+    assert once.rejects.read_all().count() == twice.rejects.read_all().count()
+    _same(topic_streams.serving_table(spark, f"{scratch_dir}/once"),
+          serving_jobs.event_upsert(spark, f"{data_root}/odd", f"{scratch_dir}/batch"))
