@@ -140,22 +140,29 @@ class BlockedTable(VersionedTable):
                 found.append((int(parts[0]), int(parts[1]), parts[2], status.getPath()))
         return found
 
+    def _folder(self, token: str) -> str:
+        return f"{self.root}/data/{token}"
+
     def manifest(self, before: int | None = None) -> tuple[int, dict[int, str]] | None:
-        """``(version, {block: folder})`` of the newest commit (below ``before``)."""
+        """``(version, {block: folder})`` of the newest commit (below ``before``).
+
+        A marker stores each block's folder token only (a few bytes per
+        block), so its size follows the number of blocks, not the rows.
+        """
         markers = [m for m in self._markers() if before is None or m[0] < before]
         if not markers:
             return None
         version, _, _, hpath = max(markers, key=lambda m: (m[0], m[1], m[2]))
         fs, _ = self._fs_path(f"{self.root}/{_COMMITS}")
-        text = _read_text(self.spark, fs, hpath)
-        return version, {int(k): v for k, v in json.loads(text).items()}
+        tokens = json.loads(_read_text(self.spark, fs, hpath))
+        return version, {int(k): self._folder(t) for k, t in tokens.items()}
 
     def versions(self) -> list[Version]:
         latest: dict[int, tuple[int, str]] = {}
         for version, millis, token, _ in self._markers():
             if version not in latest or (millis, token) > latest[version]:
                 latest[version] = (millis, token)
-        return [Version(v, f"{self.root}/data/{latest[v][1]}") for v in sorted(latest)]
+        return [Version(v, self._folder(latest[v][1])) for v in sorted(latest)]
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """Every row of the current version (without the block column)."""
@@ -196,11 +203,11 @@ class BlockedTable(VersionedTable):
         ``touched`` that ``df`` leaves empty are dropped from the table.
         """
         prior = self.manifest(before if before is not None else version)
-        mapping = dict(prior[1]) if prior else {}
+        mapping = {b: folder.rsplit("/", 1)[1] for b, folder in prior[1].items()} if prior else {}
         if version is None:
             version = 0 if prior is None else prior[0] + 1
         token = uuid.uuid4().hex[:12]
-        folder = f"{self.root}/data/{token}"
+        folder = self._folder(token)
         observation = Observation()
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("errorifexists").partitionBy(self.block_col).parquet(folder)
@@ -211,11 +218,11 @@ class BlockedTable(VersionedTable):
         for name in written:
             if name.startswith(f"{self.block_col}="):
                 blocks.append(int(name.split("=", 1)[1]))
-                mapping[blocks[-1]] = folder
+                mapping[blocks[-1]] = token
         for emptied in (touched or set()) - set(blocks):
             mapping.pop(emptied, None)
         fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
         out = fs.create(marker, False)
-        out.write(bytearray(json.dumps({str(k): v for k, v in mapping.items()}).encode("utf-8")))
+        out.write(bytearray(json.dumps({str(k): t for k, t in sorted(mapping.items())}).encode("utf-8")))
         out.close()
         return Version(int(version), folder, rows, tuple(sorted(blocks)))
