@@ -72,3 +72,23 @@ def test_report_line_layout(spark):
     name = "Axe"
     expected = f"{name:<25} {12:>6} {5:>6} {41.67:>6.1f}% {2.25:>4.1f}/{3.0:>4.1f}/{10.5:>4.1f} {4.12:>7.2f}"
     assert row.line == expected
+
+
+def test_half_up_ratio_property_on_large_values(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(min_value=-(10**15), max_value=10**15), st.integers(min_value=1, max_value=10**12))
+    def collect(n, d):
+        pairs.append((n, d))
+
+    collect()
+    df = spark.createDataFrame(pairs, "n BIGINT, d BIGINT")
+    for r in df.select("n", "d", C.half_up_ratio("n", "d", 2).alias("r")).collect():
+        q = Fraction(abs(r.n), r.d) * 100
+        whole = int(q) + (1 if q - int(q) >= Fraction(1, 2) else 0)
+        expected = (whole if r.n >= 0 else -whole) / 100
+        assert r.r == expected, (r.n, r.d)
