@@ -42,6 +42,7 @@ def upsert_into(
 
 
 def with_doc_id(events: DataFrame) -> DataFrame:
+    """Add the serving document id ``<match_id>_<player_slot>``."""
     return events.withColumn("doc_id", doc_id("match_id", "player_slot"))
 
 

@@ -27,10 +27,12 @@ _JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetched match documents stored in ``tables_dir``."""
     return read_table(spark, tables_dir, "match_details")
 
 
 def hero_dim(spark: SparkSession, tables_dir: str, fallback: Iterable[tuple[int, str]] = ()) -> DataFrame:
+    """The hero dimension from the stored catalog, or ``fallback`` when it is missing or empty."""
     return hero_source.load_hero_dimension(spark, table_path(tables_dir, "hero_catalog"), fallback)
 
 
@@ -40,6 +42,7 @@ def run_events(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ())
 
 
 def player_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One 27-column event per picked hero in every fetched document."""
     return events_only(run_events(spark, tables_dir))
 
 
@@ -51,15 +54,18 @@ def hero_dimension(
 
 
 def hero_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picked hero ids with their name, a catalog flag and their pick count."""
     players = details(spark, tables_dir).select(F.explode("players").alias("p")).select("p.hero_id")
     return reports.hero_lookup(players, hero_dim(spark, tables_dir))
 
 
 def hero_stats_run(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
+    """The collector's hero statistics over all fetched documents, rounded Python-style."""
     return stats.hero_stats_run(player_events(spark, tables_dir), stamp or run_stamp())
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pipe-separated log line of every player event."""
     return player_events(spark, tables_dir).select(log_line().alias("line"))
 
 
@@ -77,6 +83,7 @@ def topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving document ids of the player events, with copies and latest stamp."""
     return reports.document_ids(player_events(spark, tables_dir))
 
 
@@ -105,16 +112,19 @@ def write_archive(spark: SparkSession, archive: DataFrame, path: str) -> DataFra
 
 
 def raw_archive(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the latest raw text per match id as JSON Lines and return the archive."""
     out_path = out_path or f"{run_folder(spark, 'raw_archive')}/archive"
     archive = latest_archive(read_table(spark, tables_dir, "match_files")).drop("path")
     return write_archive(spark, archive, out_path)
 
 
 def match_batch_select(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """The first ``n`` match ids of every listing poll."""
     return reports.batch_select(read_table(spark, tables_dir, "match_listing"), n)
 
 
 def collection_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed match ids marked collected or failed, with listing and fetch counts."""
     return reports.collection_status(read_table(spark, tables_dir, "match_listing"), details(spark, tables_dir))
 
 

@@ -23,6 +23,7 @@ SERVING_TABLES = ("event_index", "hero_stats_serving")
 
 
 def serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored serving event table in ``tables_dir``."""
     return read_table(spark, tables_dir, SERVING)
 
 
@@ -49,6 +50,7 @@ def conform_serving(serving_rows: DataFrame) -> DataFrame:
 
 
 def typed_serving_ddl() -> str:
+    """Column list of the typed serving table."""
     cols = ["doc_id STRING", "event_time TIMESTAMP"] + [
         f"`{n}` {t.simpleString().upper()}" for n, t in EVENT_FIELDS if n != "timestamp"
     ]
@@ -125,14 +127,17 @@ def serving_counts(
 
 
 def hero_pick_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hero pick panel: twenty names with the most documents."""
     return dashboard.hero_pick_top(serving(spark, tables_dir))
 
 
 def hero_pick_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pick share panel: each top-twenty name's share of the top twenty."""
     return dashboard.hero_pick_share(dashboard.hero_pick_top(serving(spark, tables_dir)))
 
 
 def team_result_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested panel: counts per team, then per result within the team."""
     return dashboard.team_result_breakdown(serving(spark, tables_dir))
 
 
@@ -148,4 +153,5 @@ def dashboard_time_range(
 
 
 def serving_vs_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match: distinct slots published and served, and which side has the match."""
     return reports.serving_vs_topic(topic_jobs.events(spark, tables_dir), serving(spark, tables_dir))

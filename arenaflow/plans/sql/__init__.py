@@ -20,11 +20,13 @@ def _fragment(file: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     skip = set(_FRAGMENTS.values())
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.name not in skip)
 
 
 def reference_sql(name: str) -> str:
+    """The complete reference SQL of ``name``, fragments spliced in."""
     text = (_HERE / f"{name}.sql").read_text()
     for marker, file in _FRAGMENTS.items():
         text = text.replace("{{" + marker + "}}", _fragment(file))

@@ -21,6 +21,7 @@ TOPIC = "match_log_messages"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event topic's messages as stored in ``tables_dir``."""
     return read_table(spark, tables_dir, TOPIC)
 
 
@@ -44,46 +45,57 @@ def topic_batch_read(
 
 
 def topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message with its partition, offset and 27 decoded fields; rejects give all NULL."""
     return topic.all_decoded(messages(spark, tables_dir))
 
 
 def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot be decoded as an event, copied unchanged."""
     return topic.rejects(messages(spark, tables_dir))
 
 
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: message count, offset and publish-time ranges, NULL values."""
     return topic.partition_summary(messages(spark, tables_dir))
 
 
 def hero_stats(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
+    """Per (hero_id, hero_name) statistics over every decoded event, redeliveries counted again."""
     return stats.hero_stats(events(spark, tables_dir), stamp or run_stamp())
 
 
 def player_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (account_id, player_name) statistics over every decoded event."""
     return stats.player_performance(events(spark, tables_dir))
 
 
 def hero_stats_dedup(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
+    """Hero statistics over the latest published copy of each (match_id, player_slot)."""
     return stats.hero_stats(latest_copies(events(spark, tables_dir)), stamp or run_stamp())
 
 
 def player_performance_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player statistics over the latest published copy of each (match_id, player_slot)."""
     return stats.player_performance(latest_copies(events(spark, tables_dir)))
 
 
 def distinct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match id from its latest published event."""
     return stats.distinct_matches(events(spark, tables_dir))
 
 
 def match_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-row summary over distinct matches; redeliveries never add a match."""
     return stats.match_trends(stats.distinct_matches(events(spark, tables_dir)))
 
 
 def avg_event_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean duration over event rows with a match id, each match weighted by its events."""
     return stats.avg_event_duration(events(spark, tables_dir))
 
 
 def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events and the number of hero and player groups."""
     return stats.batch_summary(events(spark, tables_dir))
 
 
@@ -108,14 +120,17 @@ def top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches published more than once, with the slots whose copies differ."""
     return reports.redelivery_report(events(spark, tables_dir))
 
 
 def player_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts seen under two or more display names."""
     return reports.name_changes(events(spark, tables_dir))
 
 
 def hero_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hero ids carried under two or more names, with the earliest and latest name."""
     return reports.hero_name_conflicts(events(spark, tables_dir))
 
 

@@ -27,6 +27,8 @@ _COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Version:
+    """One committed version: its number, folder, written rows and written blocks."""
+
     version: int
     path: str
     rows: int | None = None
@@ -34,6 +36,8 @@ class Version:
 
 
 class VersionedTable:
+    """A Parquet table under ``root`` whose every change is a new version folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -7,6 +7,7 @@ from pyspark.sql.utils import AnalysisException
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -31,6 +31,7 @@ def _run_twice(start, checkpoint: str) -> None:
 
 
 def stream_event_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the topic into the serving table (starting from the stored one) and return it."""
     out_root = out_root or run_folder(spark, "stream_event_upsert")
     base = read_table(spark, tables_dir, "event_index")
     _run_twice(
@@ -43,6 +44,7 @@ def stream_event_upsert(spark: SparkSession, tables_dir: str, out_root: str | No
 
 
 def stream_dashboard(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the topic into the serving table, refreshing the panels per batch; return the pick panel."""
     out_root = out_root or run_folder(spark, "stream_dashboard")
     base = read_table(spark, tables_dir, "event_index")
     _run_twice(
@@ -59,6 +61,7 @@ def stream_dashboard(spark: SparkSession, tables_dir: str, out_root: str | None
 
 
 def stream_hero_stats(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Keep hero statistics as a streaming aggregate over the topic and return the final table."""
     out_root = out_root or run_folder(spark, "stream_hero_stats")
     _run_twice(
         lambda ck: topic_streams.start_hero_stats(
@@ -70,6 +73,7 @@ def stream_hero_stats(spark: SparkSession, tables_dir: str, out_root: str | None
 
 
 def stream_match_trends(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Keep per-match state over the topic stream and return the final summary row."""
     out_root = out_root or run_folder(spark, "stream_match_trends")
     _run_twice(
         lambda ck: topic_streams.start_match_trends(
@@ -81,6 +85,7 @@ def stream_match_trends(spark: SparkSession, tables_dir: str, out_root: str | No
 
 
 def stream_raw_archive(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream landed file versions into the raw archive and return it."""
     out_root = out_root or run_folder(spark, "stream_raw_archive")
     _run_twice(
         lambda ck: landing_streams.start_raw_archive(
@@ -92,6 +97,7 @@ def stream_raw_archive(spark: SparkSession, tables_dir: str, out_root: str | Non
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream landed file versions through quarantine, archive, publish and upsert; return the serving table."""
     out_root = out_root or run_folder(spark, "stream_ingest")
     heroes = hero_dim(spark, tables_dir)
     _run_twice(

@@ -20,6 +20,8 @@ INGEST_ORDER = ["modified_at", "path", "player_pos"]
 
 
 class LandingTables:
+    """Folders of the ingest stream's archive, quarantine, messages and serving table."""
+
     def __init__(self, spark, root: str):
         self.root = root.rstrip("/")
         self.archive = VersionedTable(spark, f"{self.root}/raw_archive")
@@ -48,6 +50,7 @@ def start_raw_archive(files: DataFrame, out_root: str, checkpoint: str, trigger:
 
 
 def archive_table(spark, out_root: str) -> DataFrame | None:
+    """The streamed raw archive under ``out_root``, or None."""
     df = LandingTables(spark, out_root).archive.read()
     return None if df is None else df.select("match_id", "raw", "archived_at")
 
@@ -93,5 +96,6 @@ def start_ingest(
 
 
 def ingested_serving(spark, out_root: str) -> DataFrame | None:
+    """The serving table built by the ingest stream under ``out_root``, or None."""
     df = LandingTables(spark, out_root).events.read()
     return None if df is None else df.select("doc_id", *EVENT_COLUMNS)

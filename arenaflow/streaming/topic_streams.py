@@ -119,6 +119,7 @@ def start_event_upsert(
 
 
 def serving_table(spark, out_root: str) -> DataFrame | None:
+    """The streamed serving table under ``out_root`` (doc_id and 27 columns), or None."""
     df = ServingTables(spark, out_root).events.read()
     return None if df is None else df.select("doc_id", *EVENT_COLUMNS)
 
