@@ -147,5 +147,7 @@ def run_stats_upsert(spark: SparkSession, root: str, run_stats: DataFrame) -> Da
         .withColumn("_name", F.col("hero_name"))
     )
     rest = [c for c in KEYED_RUN_HERO_COLUMNS if c != "hero_id"]
-    v = upsert_into(spark, table, updates, ["hero_id"], ["_run", "_neg_picks", "_name"], rest, version=run_no)
+    # Hero tables are bounded by the hero list, so one small aggregation merges them.
+    v = upsert_into(spark, table, updates, ["hero_id"], ["_run", "_neg_picks", "_name"], rest, version=run_no,
+                    strategy="shuffle")
     return spark.read.parquet(v.path).select(*KEYED_RUN_HERO_COLUMNS)

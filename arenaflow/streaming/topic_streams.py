@@ -148,7 +148,7 @@ def start_hero_stats(messages: DataFrame, out_root: str, checkpoint: str, trigge
     def handle(batch: DataFrame, batch_id: int) -> None:
         upd = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         v = upsert_into(batch.sparkSession, sums_table, upd, ["hero_id", "hero_name"], ["_batch"], SUM_COLUMNS,
-                        version=batch_id)
+                        version=batch_id, strategy="shuffle")
         current = batch.sparkSession.read.parquet(v.path)
         stats_table.commit(stats.finalize_hero_stats(current, run_stamp()), version=batch_id)
 
