@@ -169,7 +169,9 @@ def hero_stats_run(events: DataFrame, stamp: str) -> DataFrame:
         mean("kills").alias("avg_kills"),
         mean("deaths").alias("avg_deaths"),
         mean("assists").alias("avg_assists"),
-        python_round(F.sum(kda_cents()).cast("double") / (picks * F.lit(100)).cast("double")).alias("avg_kda"),
+        # The sum of the KDA doubles, taken as the double nearest the exact
+        # sum (so it does not depend on summation order), then divided.
+        python_round((F.sum(kda_cents()).cast("double") / F.lit(100.0)) / picks.cast("double")).alias("avg_kda"),
         mean("gpm").alias("avg_gpm"),
         mean("xpm").alias("avg_xpm"),
         mean("hero_damage").alias("avg_hero_damage"),

@@ -7,7 +7,7 @@ run_stats_all AS (
     CAST(printf('%.2f', sum(kills) / count(*)) AS DOUBLE) AS avg_kills,
     CAST(printf('%.2f', sum(deaths) / count(*)) AS DOUBLE) AS avg_deaths,
     CAST(printf('%.2f', sum(assists) / count(*)) AS DOUBLE) AS avg_assists,
-    CAST(printf('%.2f', sum(CAST(round(kda * 100) AS BIGINT)) / (100 * count(*))) AS DOUBLE) AS avg_kda,
+    CAST(printf('%.2f', (CAST(sum(CAST(round(kda * 100) AS BIGINT)) AS DOUBLE) / CAST(100 AS DOUBLE)) / count(*)) AS DOUBLE) AS avg_kda,
     CAST(printf('%.2f', sum(gpm) / count(*)) AS DOUBLE) AS avg_gpm,
     CAST(printf('%.2f', sum(xpm) / count(*)) AS DOUBLE) AS avg_xpm,
     CAST(printf('%.2f', sum(hero_damage) / count(*)) AS DOUBLE) AS avg_hero_damage,

@@ -81,3 +81,22 @@ def test_missing_catalog_uses_fallback_whole(spark):
     dim = hero_dimension(spark, catalog, fallback=[(1, "Fallback One")])
     assert [tuple(r) for r in dim.collect()] == [(2, "Axe")]
     assert [tuple(r) for r in hero_dimension(spark, None, [(3, "Three")]).collect()] == [(3, "Three")]
+
+
+def test_run_hero_stats_follow_python_arithmetic(spark):
+    events = _events(spark)
+    rows = events.collect()
+    got = {r.hero_id: r for r in stats.hero_stats_run(events, "stamp").collect()}
+    for hero_id in {r.hero_id for r in rows}:
+        mine = [r for r in rows if r.hero_id == hero_id]
+        picks = len(mine)
+        wins = sum(1 for r in mine if r.result == "WIN")
+        assert got[hero_id].avg_kda == round(sum(r.kda for r in mine) / picks, 2)
+        assert got[hero_id].avg_kills == round(sum(r.kills for r in mine) / picks, 2)
+        assert got[hero_id].win_rate == round(100 * wins / picks, 2)
+    # Bo's two games are KDA 7.0 and 2.33: the double mean 4.665000000000001 rounds up.
+    bo = spark.createDataFrame([(1, "X", 7.0, "WIN"), (1, "X", 2.33, "LOSS")],
+                               "hero_id INT, hero_name STRING, kda DOUBLE, result STRING")
+    for c in ("kills", "deaths", "assists", "gpm", "xpm", "hero_damage", "duration"):
+        bo = bo.withColumn(c, F.lit(0))
+    assert stats.hero_stats_run(bo, "s").first().avg_kda == round((7.0 + 2.33) / 2, 2) == 4.67
