@@ -71,10 +71,18 @@ def result(team_col: Column | str, radiant_win: Column | str) -> Column:
     )
 
 
+def utc_wall(ts: Column | str) -> Column:
+    """The UTC date and time of a TIMESTAMP, counted from its instant.
+
+    Going through local time would be ambiguous in the hour that repeats when clocks go back.
+    """
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def iso_utc(ts: Column | str) -> Column:
     """A TIMESTAMP as ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00``, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, ISO_MICROS), F.lit("+00:00"))
+    return F.concat(F.date_format(utc_wall(ts), ISO_MICROS), F.lit("+00:00"))
 
 
 def parse_iso_instant(text: Column | str) -> Column:
@@ -84,8 +92,7 @@ def parse_iso_instant(text: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.to_date(wall)
+    return F.to_date(utc_wall(ts))
 
 
 def run_stamp() -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.operators.latest import latest_by
+from arenaflow.sinks.workspace import shared_root
 
 # Update key sets up to this many rows are broadcast, so the stored table is
 # filtered in place instead of being shuffled. Keys are short strings or
@@ -34,7 +35,8 @@ def keyed_merge(
 
     Per key the row greatest by ``order`` wins, stored or new; stored rows
     whose order columns are NULL lose to any update. Returns ``keys``,
-    ``columns`` and ``order``. Applying the same updates twice gives the same
+    ``columns`` and ``order``. Stored keys must be unique unless ``strategy="shuffle"``,
+    which also leaves one row of each; tables start with that. Applying the same updates twice gives the same
     table.
 
     ``strategy="auto"`` writes the deduplicated updates to the checkpoint
@@ -55,6 +57,7 @@ def keyed_merge(
         # One aggregation deduplicates the updates and merges them with the
         # stored rows; partial aggregation collapses repeated keys map-side.
         return latest_by(cur.unionByName(updates.select(*cols)), keys, order, columns + order).select(*cols)
+    shared_root(updates.sparkSession)  # where the checkpoint goes
     upd = latest_by(updates.select(*cols), keys, order, columns + order).checkpoint()
     if upd.limit(broadcast_rows + 1).count() > broadcast_rows:
         return latest_by(cur.unionByName(upd), keys, order, columns + order).select(*cols)

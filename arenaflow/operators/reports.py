@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from arenaflow.functions.columns import parse_iso_instant
 from arenaflow.schemas import EVENT_COLUMNS
 
 
@@ -167,3 +168,21 @@ def document_ids(events: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("latest_timestamp"))
     )
+
+
+def serving_freshness(events: DataFrame, served: DataFrame) -> DataFrame:
+    """Per match id of the topic or the serving table: when it was last downloaded, published and indexed.
+
+    ``published_at`` belongs to the newest download, so a resend can only raise it. Lags are seconds, negative
+    where the later step last ran before the earlier one; NULL where either side is missing.
+    """
+    sent = events.where("match_id is not null").groupBy("match_id").agg(
+        F.max(F.when(parse_iso_instant("timestamp").isNotNull(), F.struct(
+            parse_iso_instant("timestamp").alias("downloaded_at"), F.col("msg_timestamp").alias("published_at")))).alias("last"))
+    stored = served.where("match_id is not null").groupBy("match_id").agg(F.max("indexed_at").alias("indexed_at"))
+    both = sent.join(stored, "match_id", "full").select("match_id", "last.downloaded_at", "last.published_at", "indexed_at")
+
+    def lag(later: str, earlier: str) -> Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+
+    return both.withColumns({"publish_lag_s": lag("published_at", "downloaded_at"), "index_lag_s": lag("indexed_at", "published_at")})

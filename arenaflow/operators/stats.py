@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenaflow.functions.columns import half_up_ratio, python_round
+from arenaflow.functions.columns import half_up_ratio, parse_iso_instant, python_round
 from arenaflow.operators.latest import latest_by
 from arenaflow.schemas import (
     HERO_STATS_COLUMNS,
@@ -36,8 +36,8 @@ def _wins() -> Column:
 HERO_MEASURES = ["kills", "deaths", "assists", "gpm", "xpm", "hero_damage", "tower_damage", "last_hits", "duration"]
 
 
-def hero_sums(events: DataFrame) -> DataFrame:
-    """Per ``(hero_id, hero_name)``: picks, wins and the exact sum and count of each measure.
+def hero_sums(events: DataFrame, keys: tuple[str, ...] = ("hero_id", "hero_name"), extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Per ``keys``: ``extra`` aggregates, picks, wins and the exact sum and count of each measure.
 
     Sums and counts merge by addition, so the same columns serve a batch
     aggregate, a streaming aggregate kept in state, or a merge of partial
@@ -47,10 +47,10 @@ def hero_sums(events: DataFrame) -> DataFrame:
     for m in HERO_MEASURES:
         aggs += [F.sum(m).cast("bigint").alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
     aggs += [F.sum(kda_cents()).cast("bigint").alias("sum_kda_cents"), F.count(kda_cents()).alias("n_kda")]
-    return events.groupBy("hero_id", "hero_name").agg(*aggs)
+    return events.groupBy(*keys).agg(*aggs, *extra)
 
 
-def finalize_hero_stats(sums: DataFrame, stamp: str) -> DataFrame:
+def finalize_hero_stats(sums: DataFrame, stamp: str | Column) -> DataFrame:
     """Published hero statistics from ``hero_sums`` columns.
 
     Averages skip NULLs and are rounded half up from the exact mean; an
@@ -63,7 +63,7 @@ def finalize_hero_stats(sums: DataFrame, stamp: str) -> DataFrame:
         *[avg[m].alias(f"avg_{m}") for m in ["kills", "deaths", "assists", "kda", "gpm", "xpm",
                                              "hero_damage", "tower_damage", "last_hits", "duration"]],
         half_up_ratio(F.col("total_wins") * F.lit(100), F.col("total_picks")).alias("win_rate"),
-        F.lit(stamp).alias("timestamp"),
+        (F.lit(stamp) if isinstance(stamp, str) else stamp).alias("timestamp"),
     )
     return out.select(*HERO_STATS_COLUMNS)
 
@@ -82,6 +82,29 @@ def hero_stats(events: DataFrame, stamp: str) -> DataFrame:
     return finalize_hero_stats(hero_sums(events), stamp).orderBy(*hero_order())
 
 
+def hero_stats_by_patch(events: DataFrame, patch: str, order: list[str]) -> DataFrame:
+    """Per ``(hero_id, patch_side)``: hero statistics before and after the instant ``patch``.
+
+    The side is NULL where the event's stamp is missing or does not parse. Names never split a row;
+    ``hero_name`` is that of the row's last event by ``order``.
+    """
+    at = parse_iso_instant("timestamp")
+    side = F.when(at < parse_iso_instant(F.lit(patch)), "before").when(at.isNotNull(), "after")
+    latest = F.max_by("hero_name", F.struct(*order)).alias("hero_name")
+    sums = hero_sums(events.withColumn("patch_side", side), ("hero_id", "patch_side"), (latest,))
+    # The side rides in the place of the run stamp, which these rows do not have.
+    published = finalize_hero_stats(sums, F.col("patch_side")).withColumnRenamed("timestamp", "patch_side")
+    averages = [c for c in HERO_STATS_COLUMNS if c.startswith("avg_")]
+    return published.select("hero_id", "patch_side", "hero_name", "total_picks", "total_wins", *averages, "win_rate")
+
+
+def player_hero_breakdown(events: DataFrame) -> DataFrame:
+    """Per ``(account_id, hero_id)``, NULL a value in both: games, wins and the exact mean KDA."""
+    return events.groupBy("account_id", "hero_id").agg(
+        F.count(F.lit(1)).alias("games"), _wins().alias("wins"), _kda_mean2().alias("avg_kda")
+    )
+
+
 def player_performance(events: DataFrame, ordered: bool = True) -> DataFrame:
     """Per ``(account_id, player_name)``: games, wins, averages, totals and win rate.
 

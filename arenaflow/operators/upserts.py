@@ -37,6 +37,7 @@ def upsert_into(
     if current is None and base is not None:
         types = dict(updates.select(*order).dtypes)
         current = base.select(*keys, *columns, *[F.lit(None).cast(types[o]).alias(o) for o in order])
+        strategy = "shuffle"  # leaves one row per key, also where the base repeats one
     merged = keyed_merge(current, updates, keys, order, columns, strategy=strategy)
     return table.commit(merged, version)
 
@@ -94,7 +95,7 @@ def upsert_events_detailed(
     upd = with_doc_id(updates).withColumn(table.block_col, match_block(size=block_size))
     prior = table.manifest(version)
     if prior is None:
-        current = None
+        current, strategy = None, "shuffle"  # leaves one row per id, also where the base repeats one
         if base is not None:
             types = dict(upd.select(*order).dtypes)
             current = base.select(*cols, *[F.lit(None).cast(types[o]).alias(o) for o in order]).withColumn(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +56,17 @@ def typed_serving_ddl() -> str:
     return ", ".join(cols)
 
 
-def serving_conform(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Create the typed serving table if absent, load conformed rows into it, return them."""
+def serving_conform(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, name: str = "serving_events"
+) -> DataFrame:
+    """Create the typed serving table ``name`` if absent, replace its rows by the conformed ones, return them."""
     out_root = out_root or run_folder(spark, "serving_conform")
-    name = f"`serving_events_{uuid.uuid4().hex[:10]}`"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({typed_serving_ddl()}) USING parquet LOCATION '{out_root}/serving_events'"
-    )
-    conform_serving(serving(spark, tables_dir)).write.insertInto(name)
-    return spark.table(name)
+    location = f"{out_root}/serving_events"
+    conform_serving(serving(spark, tables_dir)).write.mode("overwrite").parquet(location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({typed_serving_ddl()}) USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.read.schema(typed_serving_ddl()).parquet(location)
 
 
 def purge_blocked(table: BlockedTable, predicate, base: DataFrame | None = None, block_size: int = MATCH_BLOCK):
@@ -141,17 +142,16 @@ def team_result_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.team_result_breakdown(serving(spark, tables_dir))
 
 
-# The viewer range used when none is given: the month after the hero renames.
-DEFAULT_RANGE = ("2026-04-01T00:00:00+00:00", "2026-04-30T23:59:59.999999+00:00")
-
-
-def dashboard_time_range(
-    spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]
-) -> DataFrame:
+def dashboard_time_range(spark: SparkSession, tables_dir: str, start: str, end: str) -> DataFrame:
     """The hero pick panel over documents stamped within ``[start, end]``."""
     return dashboard.hero_pick_top(dashboard.in_time_range(serving(spark, tables_dir), start, end))
 
 
+def serving_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match: newest download, its publication and the last indexing, with the seconds between them."""
+    return reports.serving_freshness(topic_jobs.events(spark, tables_dir), serving(spark, tables_dir))
+
+
 def serving_vs_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match: distinct slots published and served, and which side has the match."""
     return reports.serving_vs_topic(topic_jobs.events(spark, tables_dir), serving(spark, tables_dir))

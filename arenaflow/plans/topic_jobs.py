@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +78,16 @@ def player_performance_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.player_performance(latest_copies(events(spark, tables_dir)))
 
 
+def hero_stats_by_patch(spark: SparkSession, tables_dir: str, patch: str = "2026-03-31T12:00:00Z") -> DataFrame:
+    """Hero statistics by hero id before and after the ``patch`` instant, under the hero's latest name."""
+    return stats.hero_stats_by_patch(events(spark, tables_dir), patch, topic.MESSAGE_ORDER)
+
+
+def player_hero_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and hero: games, wins and average KDA over every decoded event."""
+    return stats.player_hero_breakdown(events(spark, tables_dir))
+
+
 def distinct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per match id from its latest published event."""
     return stats.distinct_matches(events(spark, tables_dir))
@@ -177,24 +186,25 @@ WAREHOUSE_TABLES = {"matches": "match_events", "hero_usage": "hero_stats", "play
 
 
 def define_warehouse_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
-    """Create the SQL tables over written Parquet folders if they do not exist.
+    """Create the SQL tables over written Parquet folders, or point existing ones at the new folders.
 
     No column list is declared: the table takes its columns and types from
     the files, so it can never declare a narrower type than was written.
     """
     for table, location in locations.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{location}'")
 
 
-def warehouse_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def warehouse_tables(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, database: str = "match_warehouse"
+) -> DataFrame:
     """Run the batch job, expose its outputs as SQL tables and count them through SQL."""
     out_root = out_root or run_folder(spark, "warehouse_tables")
     result = run_batch_job(spark, messages(spark, tables_dir), f"{out_root}/outputs")
-    database = f"match_warehouse_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{out_root}/warehouse.db'")
     locations = {t: result.paths[src] for t, src in WAREHOUSE_TABLES.items() if src in result.paths}
     define_warehouse_tables(spark, database, locations)
-    define_warehouse_tables(spark, database, locations)  # defining again is a no-op
     parts = [
         spark.sql(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM `{database}`.`{t}`") for t in locations
     ]

@@ -213,7 +213,8 @@ class BlockedTable(VersionedTable):
         token = uuid.uuid4().hex[:12]
         folder = self._folder(token)
         observation = Observation()
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        # Rows arrive dealt out by key; by block, each block gets few files and a large one several tasks.
+        observed = df.hint("rebalance", self.block_col).observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("errorifexists").partitionBy(self.block_col).parquet(folder)
         rows = int(observation.get.get("rows", 0))
         fs, hfolder = self._fs_path(folder)

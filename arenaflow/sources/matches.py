@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenaflow.functions.columns import with_evaluated_once
+from arenaflow.functions.json_text import with_json_object
 from arenaflow.schemas import RAW_MATCH
 
-_CORRUPT = "_corrupt_record"
-_LANDING_SCHEMA = T.StructType(list(RAW_MATCH.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_ID_SCHEMA = T.StructType([T.StructField("match_id", T.LongType()), T.StructField(_CORRUPT, T.StringType())])
+_ID_SCHEMA = T.StructType([T.StructField("match_id", T.LongType())])
 
 
 def read_landing_json(spark: SparkSession, path: str) -> DataFrame:
@@ -30,17 +28,6 @@ def read_landing_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _is_object(text_col: str, parsed: str) -> F.Column:
-    text = F.col(text_col)
-    p = F.col(parsed)
-    return (
-        text.isNotNull()
-        & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & p.isNotNull()
-        & (p[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull())
-    )
-
-
 def parse_landing(files: DataFrame, content: str = "content") -> DataFrame:
     """Parse each file version into the raw match fields.
 
@@ -49,13 +36,7 @@ def parse_landing(files: DataFrame, content: str = "content") -> DataFrame:
     is one JSON object). Empty bodies, ``null``, truncated JSON and arrays are
     not documents; they give no events and are quarantined by the jobs.
     """
-    parsed = F.from_json(F.col(content), _LANDING_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = with_evaluated_once(files, parsed, "_parsed")
-    return (
-        staged.withColumn("is_document", _is_object(content, "_parsed"))
-        .withColumn("doc", F.col("_parsed").dropFields(_CORRUPT))
-        .drop("_parsed")
-    )
+    return with_json_object(files, F.col(content), RAW_MATCH, "doc", "is_document")
 
 
 def archive_candidates(files: DataFrame, content: str = "content") -> DataFrame:
@@ -64,12 +45,11 @@ def archive_candidates(files: DataFrame, content: str = "content") -> DataFrame:
     Only ``match_id`` is extracted, so the rest of the document is skipped by
     the parser rather than materialised.
     """
-    parsed = F.from_json(F.col(content), _ID_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = with_evaluated_once(files, parsed, "_parsed")
+    found = with_json_object(files, F.col(content), _ID_SCHEMA, "_found", "_is_document")
     return (
-        staged.where(_is_object(content, "_parsed") & F.col("_parsed.match_id").isNotNull())
-        .withColumn("match_id", F.col("_parsed.match_id"))
-        .drop("_parsed")
+        found.where(F.col("_is_document") & F.col("_found.match_id").isNotNull())
+        .withColumn("match_id", F.col("_found.match_id"))
+        .drop("_found", "_is_document")
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,10 +23,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet location, or None when nothing is there."""
+    """Read a Parquet location, or None when nothing is there; an unreadable one is an error."""
     if not path_exists(spark, path):
         return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path)

@@ -10,15 +10,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from arenaflow.functions.columns import message_key, with_evaluated_once
+from arenaflow.functions.columns import message_key
+from arenaflow.functions.json_text import with_json_object
 from arenaflow.functions.text import event_json
 from arenaflow.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-
 # Order in which later copies of a message win: publish time, then partition, then offset.
 MESSAGE_ORDER = ["msg_timestamp", "partition", "offset"]
 
@@ -76,26 +73,15 @@ def slice_offsets(messages: DataFrame, ranges: OffsetRanges | None = None) -> Da
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``_event`` (the parsed 27 fields, plus the parser's corrupt-record
-    text) and ``_reject`` to every message.
+    """Add ``_event`` (the parsed 27 fields) and ``_reject`` to every message.
 
-    A value decodes when it is valid UTF-8 holding one JSON object. Fields are
+    A value decodes when it is valid UTF-8 holding exactly one JSON object. Fields are
     taken by name; a field that is absent or of the wrong JSON type is NULL
     while the others stay. NULL values, invalid UTF-8, invalid or truncated
-    JSON, and JSON that is not an object are rejects. The object test
-    (``json_object_keys``) only runs for the few values the parser flagged.
+    JSON, text after the object, and JSON that is not an object are rejects.
     """
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    staged = with_evaluated_once(messages, parsed, "_parsed")
-    p = F.col("_parsed")
-    reject = (
-        F.col("value").isNull()
-        | ~F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        | p.isNull()
-        | (p[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull())
-    )
-    return staged.withColumn("_reject", reject).withColumnRenamed("_parsed", "_event")
+    decoded = with_json_object(messages, F.col("value").cast("string"), EVENT_SCHEMA, "_event", "_decodes")
+    return decoded.withColumn("_reject", ~F.col("_decodes")).drop("_decodes")
 
 
 def event_fields() -> list[Column]:
