@@ -200,7 +200,7 @@ def learn_quality(docs: DataFrame, marks: DataFrame, *, sample: int = 8_000) ->
 def judged(docs: DataFrame, rules: list[Rule], *, text_col: str = "text", stats: str = "text_stats") -> DataFrame:
     """``docs`` with their statistics, ``base_failed`` and the decision list's ``kept``.
 
-    Null and empty texts have no words and fail the base check.
+    Null and empty texts have no words and fail the base check. Columns that already have one of these names are replaced.
     """
     df = with_text_statistics(docs, text_col, stats)
     return df.withColumns({"base_failed": base_failed(stats), "kept": ~base_failed(stats) & verdict(rules, stats)})

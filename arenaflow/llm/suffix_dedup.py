@@ -27,13 +27,14 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def anchors(text: bytes, window: int) -> np.ndarray:
-    """Anchors of all windows of ``window`` bytes: rows (hash, content, at, first, last).
+    """Anchors of all windows of ``window`` bytes: rows (hash, content, place).
 
     A window's anchor is the string of ``GRAM`` bytes in it with the least hash. One row stands for the
-    neighbouring windows, from those starting at ``first`` to ``last``, whose anchor is at ``at``.
-    Equal windows have equal anchors at equal places in them. ``content`` is a hash of all bytes of these windows.
+    neighbouring windows with one anchor. Equal windows have equal anchors at equal places in them. ``content``
+    is a hash of all bytes of these windows. ``place`` packs where the anchor is, how far before it the first
+    window starts (8 bits) and how much later the last one does (8 bits), and sorts by the first.
     """
-    found = [np.empty((5, 0), np.int64)]
+    found = [np.empty((3, 0), np.int64)]
     width = window - GRAM + 1
     for begin in range(0, max(0, len(text) - window + 1), CHUNK):
         part = np.frombuffer(text, np.uint8, min(CHUNK + window - 1, len(text) - begin), begin)
@@ -55,7 +56,7 @@ def anchors(text: bytes, window: int) -> np.ndarray:
         content = (at - first).astype(np.uint64) * MIX + (last - first).astype(np.uint64)
         for offset in range(0, 2 * window, GRAM):
             content = _joined(content, grams[np.minimum(first + offset, last + window - GRAM)])
-        found.append(np.stack([grams[at].view(np.int64), content.view(np.int64), at + begin, first + begin, last + begin]))
+        found.append(np.stack([grams[at].view(np.int64), content.view(np.int64), (at + begin) << 16 | (at - first) << 8 | (last - first)]))
     return np.concatenate(found, axis=1)
 
 
@@ -150,7 +151,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     id_type = docs.schema["doc"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["hash", "content", "at", "first", "last", "doc", "twin"]
+        names = ["hash", "content", "place", "doc", "twin"]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -159,20 +160,19 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                 columns = [pa.array(c) for c in np.concatenate(found, axis=1)] if found else []
                 yield pa.RecordBatch.from_arrays([*columns, part.column("doc").take(owner), part.column("twin").take(owner)], names=names)
 
-    every = docs.mapInArrow(find, f"hash long, content long, at long, first long, last long, doc {id_type}, twin int")
+    every = docs.mapInArrow(find, f"hash long, content long, place long, doc {id_type}, twin int")
     shared = every.select("hash").groupBy("hash").count().where("count > 1").select("hash")
     found = staged(every.join(shared, "hash"), "anchors")
-    place = F.struct("doc", "twin", "at")
-    origins = found.groupBy("hash", "content").agg(F.min(F.struct("doc", "twin", "at", "first", "last")).alias("origin"))
-    copies = found.join(origins.select("hash", "content", "origin.doc", "origin.twin", "origin.at").select(
-        "hash", "content", F.struct("doc", "twin", "at").alias("origin")), ["hash", "content"])
-    copies = copies.where(place != F.col("origin")).select("doc", "twin", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
+    origins = found.groupBy("hash", "content").agg(F.min(F.struct("doc", "twin", "place")).alias("origin"))
+    at, before, more = F.expr("place >> 16"), F.expr("place >> 8 & 255"), F.expr("place & 255")
+    copies = found.join(origins, ["hash", "content"]).where(F.struct("doc", "twin", "place") != F.col("origin"))
+    copies = copies.select("doc", "twin", (at - before).alias("start"), (at - before + more + window).alias("end"))
     various = origins.groupBy("hash").count().where("count > 1").select("hash")
     wanted = origins.join(various, "hash").select("hash", "origin.*").groupBy("doc", "twin").agg(
-        F.collect_list(F.struct("hash", "at", "first", "last")).alias("places"))
-    cut = _with_document(docs, wanted).select("doc", "twin", "bytes", F.explode("places").alias("p")).select(
-        "p.hash", "doc", "twin", "p.at", (F.col("p.at") - F.col("p.first")).cast("int").alias("before"),
-        F.substring("bytes", F.col("p.first").cast("int") + 1, (F.col("p.last") - F.col("p.first") + window).cast("int")).alias("bytes"))
+        F.collect_list(F.struct("hash", "place")).alias("places"))
+    cut = _with_document(docs, wanted).select("doc", "twin", "bytes", F.explode("places").alias("p")).select("doc", "twin", "bytes", "p.*")
+    cut = cut.select("hash", "doc", "twin", at.alias("at"), before.alias("before"), F.substring(
+        "bytes", (at - before + 1).cast("int"), (more + window).cast("int")).alias("bytes"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -220,7 +220,7 @@ def without_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_co
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings are judged
     on the input, not on what is left. Returns doc (the id), twin (tells texts of one id apart), the struct
-    ``left`` of bytes, n_bytes, n_removed and n_spans, and the struct ``others`` of the document's other columns. Null
+    ``left`` of bytes, n_bytes, n_removed and n_spans, and, if there are any, the struct ``others`` of the other columns. Null
     texts count as empty; null ids come first; rows repeated with one id and text are one document, lose
     the same and have the other columns of one of them.
     """
@@ -229,10 +229,11 @@ def without_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_co
     doc, twin = F.col(id_col).alias("doc"), F.hash(text_of(text_col)).alias("twin")
     texts = docs.select(doc, twin, text_of(text_col).cast("binary").alias("bytes"))
     spans = repeated_spans(texts, window).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    others = F.struct(F.lit(True).alias("found"), *[F.col(c) for c in docs.columns if c not in (id_col, text_col, "found")]).alias("others")
-    joined = _with_document(_with_document(texts, spans), docs.select(doc, twin, others).dropDuplicates(["doc", "twin"]))
+    joined = _with_document(texts, spans)
+    if others := [c for c in docs.columns if c not in (id_col, text_col)]:
+        joined = _with_document(joined, docs.select(doc, twin, F.struct(*others).alias("others")).dropDuplicates(["doc", "twin"]))
     removing = F.arrow_udf(_without_spans, "bytes binary, n_bytes long, n_removed long, n_spans long")
-    return joined.select("doc", "twin", "others", removing("bytes", "spans").alias("left"))
+    return joined.select(*(c for c in joined.columns if c not in ("bytes", "spans")), removing("bytes", "spans").alias("left"))
 
 
 def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
