@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -103,6 +104,12 @@ class PieceEncoder:
         return self.merger.library.decode([np.frombuffer(x, "<u4").tolist() for x in ids], num_threads=1)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> PieceEncoder:
+    """The encoder of this Python worker, kept with its words from one task to the next."""
+    return PieceEncoder(path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, *, id_col: str = "doc_id", text_col: str = "text",
                   batch: int = 256) -> DataFrame:
     """For each document the piece ids of its whole text and the text that they decode to.
@@ -114,7 +121,7 @@ def encode_pieces(docs: DataFrame, model_path: str, *, id_col: str = "doc_id", t
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = worker_encoder(model_path)
         for rows in batches:
             for at in range(0, rows.num_rows, batch):
                 part = rows.slice(at, batch)
