@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from arenaflow.operators.latest import latest_by
 from arenaflow.operators.snapshot import reload_snapshot, snapshot_json
 from arenaflow.operators.upserts import run_stats_upsert
 from arenaflow.plans import topic_jobs
+from arenaflow.plans.batch_job import keyed_hero_stats, run_batch_job
 from arenaflow.schemas import EVENT_COLUMNS
+from arenaflow.sinks.external import TOPIC_COLUMNS, append_to_topic, write_keyed
+from arenaflow.sinks.versioned import VersionedTable
 from arenaflow.sinks.workspace import run_folder
 from arenaflow.sources import heroes as hero_source
 from arenaflow.sources import topic
 from arenaflow.sources.topic import encode_messages
-from arenaflow.sources.tables import read_table, table_path
+from arenaflow.sources.tables import read_table, read_table_or_none, table_path
 
 ARCHIVE_DDL = "match_id BIGINT, raw STRING, archived_at TIMESTAMP"
 _JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -193,6 +197,7 @@ def run_collector(
     serving_base: DataFrame | None,
     out_root: str,
     stamp: str | None = None,
+    publish: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """One collector run over fetched documents ``docs``; writes under ``out_root``.
 
@@ -204,6 +209,10 @@ def run_collector(
     upserts them by hero id and writes the snapshot array. Returns one summary
     row. With no document nothing is published or upserted and the snapshot
     is ``[]``.
+
+    ``publish`` is called with the events to send them to a topic, such as
+    ``publish_events`` with a Kafka broker; by default the messages are
+    written to ``match_log_messages``.
     """
     from arenaflow.operators.upserts import upsert_events
     from arenaflow.sinks.versioned import BlockedTable
@@ -222,7 +231,10 @@ def run_collector(
     events = spark.read.parquet(f"{root}/player_events")
 
     events.select(log_line().alias("line")).write.text(f"{root}/log_lines")
-    encode_messages(events).write.mode("append").parquet(f"{root}/match_log_messages")
+    if publish:
+        publish(events)
+    else:
+        encode_messages(events).write.mode("append").parquet(f"{root}/match_log_messages")
     upsert_events(
         spark, BlockedTable(spark, f"{root}/event_index"), events, ["fetched_at", "player_pos"], base=serving_base
     )
@@ -260,6 +272,35 @@ def collector_run(spark: SparkSession, tables_dir: str, out_root: str | None = N
     )
 
 
+def full_run(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, topic_name: str = "match-logs", index_name: str = "hero-stats"
+) -> DataFrame:
+    """Collect matches, publish their events, process the enlarged topic and return the hero statistics index.
+
+    Under ``out_root``, ``collector`` holds the outputs of the collector, ``topics/<topic_name>`` the new
+    messages, ``warehouse`` the tables of the batch job with the undecodable messages beside them, and
+    ``indexes/<index_name>`` one document per hero id. Nothing is deduplicated: old and new messages all count.
+    """
+    root = out_root or run_folder(spark, "full_run")
+    earlier = topic_jobs.messages(spark, tables_dir).select(*TOPIC_COLUMNS)
+    last = earlier.agg(F.max("offset")).first()[0]
+    published = f"{root}/topics/{topic_name}"
+    run_collector(
+        spark, details(spark, tables_dir), hero_dim(spark, tables_dir), read_table(spark, tables_dir, "event_index"),
+        f"{root}/collector",
+        publish=partial(append_to_topic, path=published, topic=topic_name, first_offset=0 if last is None else last + 1),
+    )
+    new = read_table_or_none(spark, published)
+    index = VersionedTable(spark, f"{root}/indexes/{index_name}")
+    result = run_batch_job(
+        spark, earlier if new is None else earlier.unionByName(new), f"{root}/warehouse",
+        index=partial(write_keyed, key="hero_id", table=index),
+    )
+    if not result.paths:
+        return keyed_hero_stats(stats.hero_stats(topic.decoded_events(earlier), run_stamp()))
+    return index.read()
+
+
 def raw_landing_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file version decoded into the raw match fields.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from arenaflow.operators import dashboard, reports
 from arenaflow.operators.upserts import MATCH_BLOCK, match_block, upsert_events
 from arenaflow.plans import topic_jobs
 from arenaflow.schemas import EVENT_FIELDS
-from arenaflow.sinks.versioned import BlockedTable
+from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sinks.workspace import run_folder
 from arenaflow.sources import topic
 from arenaflow.sources.tables import read_table, read_table_or_none, table_path
 
+log = logging.getLogger(__name__)
+
 SERVING = "event_index"
 SERVING_TABLES = ("event_index", "hero_stats_serving")
 
@@ -110,6 +113,44 @@ def purge_unknown_hero(spark: SparkSession, tables_dir: str, out_root: str | Non
     return spark.createDataFrame([(SERVING, deleted, remaining)], "table_name STRING, deleted BIGINT, remaining BIGINT")
 
 
+HERO_DOCUMENT_DDL = """doc_id STRING, timestamp TIMESTAMP, hero_id INT, hero_name STRING, total_picks BIGINT,
+    total_wins BIGINT, win_rate DOUBLE, avg_kills DOUBLE, avg_deaths DOUBLE, avg_assists DOUBLE, avg_kda DOUBLE,
+    avg_gpm DOUBLE, avg_xpm DOUBLE, avg_hero_damage DOUBLE, avg_duration DOUBLE"""
+
+
+def store_hero_documents(table: VersionedTable, hero_rows: DataFrame) -> None:
+    """Store one typed document ``hero_<hero_id>`` per row, replacing the stored one whole; create the table if absent.
+
+    ``hero_rows`` has one row per hero id, so the table is never longer than the hero list.
+    """
+    if not table.exists():
+        table.commit(table.spark.createDataFrame([], HERO_DOCUMENT_DDL))
+    stored = table.read()
+    new = hero_rows.withColumns({
+        "doc_id": F.concat(F.lit("hero_"), F.col("hero_id").cast("string")), "timestamp": parse_iso_instant("timestamp")
+    }).select(*stored.columns)
+    table.commit(stored.join(new, "doc_id", "left_anti").unionByName(new))
+
+
+def purge_hero_documents(table: VersionedTable, hero_id: int = 0) -> tuple[int, int]:
+    """Delete the documents of ``hero_id`` (0: no hero); returns how many were deleted and how many remain."""
+    stored = table.read()
+    gone = F.col("hero_id").eqNullSafe(hero_id)
+    deleted = stored.where(gone).count()
+    remaining = table.commit(stored.where(~gone)).rows if deleted else stored.count()
+    return deleted, remaining
+
+
+def hero_stats_serving(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store the topic's hero statistics in the typed serving table and delete those of hero 0."""
+    out_root = out_root or run_folder(spark, "hero_stats_serving")
+    table = VersionedTable(spark, f"{out_root}/hero_stats_serving")
+    store_hero_documents(table, topic_jobs.keyed_overwrite(spark, tables_dir))
+    deleted, remaining = purge_hero_documents(table)
+    log.info("hero_stats_serving: %d documents deleted, %d remain", deleted, remaining)
+    return table.read()
+
+
 def serving_counts(
     spark: SparkSession, tables_dir: str, names: Sequence[str] = SERVING_TABLES
 ) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import parse_iso_instant, run_stamp, utc_date
-from arenaflow.operators import reports, stats
+from arenaflow.operators import drafts, reports, stats
 from arenaflow.operators.latest import latest_by
 from arenaflow.plans.batch_job import keyed_hero_stats, run_batch_job
 from arenaflow.schemas import EVENT_COLUMNS
@@ -88,6 +87,35 @@ def player_hero_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.player_hero_breakdown(events(spark, tables_dir))
 
 
+def hero_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each hero fares alongside and against each other hero, redeliveries removed."""
+    return drafts.hero_pair_stats(drafts.lineups(events(spark, tables_dir), topic.MESSAGE_ORDER))
+
+
+def hero_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact percentiles of each hero's KDA, gold, experience, damage and last hits, redeliveries removed."""
+    copies = latest_by(
+        events(spark, tables_dir), ["match_id", "player_slot"], topic.MESSAGE_ORDER, ["hero_id", *drafts.BENCHMARK_METRICS]
+    )
+    return drafts.hero_benchmarks(copies)
+
+
+def draft_win_model(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Learn how the picked heroes bear on winning and give every match Radiant's chance to win.
+
+    The weights are stored in ``<out_root>/hero_weights`` for later scoring. Without matches won by
+    either side there is nothing to learn, and no row.
+    """
+    out_root = out_root or run_folder(spark, "draft_win_model")
+    drafts.lineups(events(spark, tables_dir), topic.MESSAGE_ORDER).write.parquet(f"{out_root}/lineups")
+    matches = spark.read.parquet(f"{out_root}/lineups")
+    weights = drafts.fit_draft_weights(matches)
+    if weights is None:
+        return spark.createDataFrame([], "match_id BIGINT, radiant_win BOOLEAN, win_probability DOUBLE")
+    weights.coalesce(1).write.parquet(f"{out_root}/hero_weights")
+    return drafts.score_drafts(matches, spark.read.parquet(f"{out_root}/hero_weights"))
+
+
 def distinct_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per match id from its latest published event."""
     return stats.distinct_matches(events(spark, tables_dir))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arenaflow.sources.topic import encode_messages
 from arenaflow.sinks.versioned import Version, VersionedTable
@@ -37,6 +38,21 @@ def publish_events(events: DataFrame, bootstrap_servers: str | None = None, topi
     return table.commit(messages, version)
 
 
+TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def append_to_topic(events: DataFrame, path: str, topic: str, partitions: int = 3, first_offset: int = 0) -> None:
+    """Append events as messages to a Parquet table with the columns that a Kafka topic has when read.
+
+    A match's messages share a partition. Offsets start at ``first_offset`` and are unique, with gaps.
+    """
+    sent = encode_messages(events).select(
+        "key", "value", F.lit(topic).alias("topic"), F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"), F.current_timestamp().alias("timestamp"),
+    )
+    sent.write.mode("append").parquet(path)
+
+
 def write_keyed(df: DataFrame, key: str, fmt: str | None = None, options: Mapping[str, str] | None = None,
                 resource: str | None = None, table: VersionedTable | None = None) -> Version | None:
     """Write one document per ``key`` value, replacing the target's content.
