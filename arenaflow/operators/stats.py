@@ -146,20 +146,43 @@ def distinct_matches(events: DataFrame, order: tuple[str, ...] = ("msg_timestamp
     )
 
 
-def match_trends(matches: DataFrame) -> DataFrame:
-    """One summary row over distinct matches; each match counts once."""
-    return matches.agg(
+def match_sums(matches: DataFrame, *keys: str) -> DataFrame:
+    """Counts, sums and extremes of distinct matches, per ``keys``; rows of separate matches can be combined."""
+    averaged = ("duration", "radiant_score", "dire_score")
+    return matches.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_matches"),
-        half_up_ratio(F.sum("duration"), F.count("duration"), 0).alias("avg_duration_seconds"),
         F.count_if(F.col("radiant_win") == F.lit(True)).alias("radiant_wins"),
         F.count_if(F.col("radiant_win") == F.lit(False)).alias("dire_wins"),
-        _mean2("radiant_score").alias("avg_radiant_score"),
-        _mean2("dire_score").alias("avg_dire_score"),
+        *[F.sum(c).cast("bigint").alias(f"sum_{c}") for c in averaged],
+        *[F.count(c).alias(f"n_{c}") for c in averaged],
         F.max("duration").alias("longest_match"),
         F.min("duration").alias("shortest_match"),
+    )
+
+
+def match_trends_from_sums(sums: DataFrame) -> DataFrame:
+    """One summary row over all rows of ``match_sums``."""
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).alias(c)
+
+    def mean(c: str, scale: int = 2) -> Column:
+        return half_up_ratio(F.sum(f"sum_{c}"), F.sum(f"n_{c}"), scale)
+
+    return sums.agg(
+        total("total_matches"), total("radiant_wins"), total("dire_wins"),
+        mean("duration", 0).alias("avg_duration_seconds"),
+        mean("radiant_score").alias("avg_radiant_score"),
+        mean("dire_score").alias("avg_dire_score"),
+        F.max("longest_match").alias("longest_match"),
+        F.min("shortest_match").alias("shortest_match"),
     ).select(*MATCH_TRENDS_COLUMNS)
 
 
+def match_trends(matches: DataFrame) -> DataFrame:
+    """One summary row over distinct matches; each match counts once."""
+    return match_trends_from_sums(match_sums(matches))
+
+
 def avg_event_duration(events: DataFrame) -> DataFrame:
     """Unrounded mean duration over event rows with a match id (a match weighs per event)."""
     return events.where(F.col("match_id").isNotNull()).agg(F.avg("duration").cast("double").alias("avg_duration"))

@@ -52,6 +52,11 @@ def with_doc_id(events: DataFrame) -> DataFrame:
 MATCH_BLOCK = 1_000_000
 
 
+def id_block(match_id: Column, size: int = MATCH_BLOCK) -> Column:
+    """The range of match ids that ``match_id`` falls into; rows without one form block -1."""
+    return F.coalesce(F.floor(match_id / F.lit(size)).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
 def match_block(doc: str = "doc_id", size: int = MATCH_BLOCK) -> Column:
     """Serving block of a document: the range of the match id that starts its id.
 
@@ -59,8 +64,29 @@ def match_block(doc: str = "doc_id", size: int = MATCH_BLOCK) -> Column:
     lands in the same block even where a stored row lost its ``match_id``.
     Ids without a numeric match part (``None_3``, random ids) form block -1.
     """
-    match_part = F.regexp_extract(F.col(doc), r"^([0-9]+)_", 1).try_cast("bigint")
-    return F.coalesce(F.floor(match_part / F.lit(size)).cast("bigint"), F.lit(-1).cast("bigint"))
+    return id_block(F.regexp_extract(F.col(doc), r"^([0-9]+)_", 1).try_cast("bigint"), size)
+
+
+def upsert_matches(
+    table: BlockedTable,
+    updates: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    version: int | None = None,
+    block_size: int = MATCH_BLOCK,
+) -> Version:
+    """Upsert one row per match id (NULL is a value), reading and rewriting only the match-id blocks touched.
+
+    Per match the row greatest by ``order`` wins, stored or new. The numbers of the touched blocks are
+    collected; there is one per range of ids. ``updates`` is read more than once, so persist a costly one.
+    """
+    updates = updates.withColumn(table.block_col, id_block(F.col("match_id"), block_size))
+    current = None
+    if table.manifest(version) is not None:
+        touched = {int(r[0]) for r in updates.select(table.block_col).distinct().collect()}
+        current = table.read_blocks(touched, before=version)
+    merged = keyed_merge(current, updates, ["match_id"], order, [*columns, table.block_col])
+    return table.commit_blocks(merged, version)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.functions.columns import run_stamp
 from arenaflow.operators import dashboard, stats
-from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events_detailed, upsert_into
+from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events_detailed, upsert_into, upsert_matches
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.topic import MESSAGE_ORDER, classify_messages, event_fields
@@ -155,27 +155,38 @@ def start_hero_stats(messages: DataFrame, out_root: str, checkpoint: str, trigge
     return _start(sums, handle, checkpoint, trigger, output_mode="update")
 
 
-def start_match_trends(messages: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_match_trends(
+    messages: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, block_size: int = MATCH_BLOCK
+) -> StreamingQuery:
     """The match summary kept current from per-match state.
 
     The latest copy of each match (publish time, partition, offset) is a
     streaming ``max`` kept in the checkpoint's state store with no time limit,
     so a copy arriving days later still does not add a match. Changed matches
-    replace their rows in the per-match table; the one-row summary is then
-    recomputed from that table and committed as version ``batch_id``.
+    replace their rows in the per-match table, of which only the match-id
+    blocks they fall into are rewritten. Each block has one row of sums; the
+    summary combines these rows and is committed as version ``batch_id``.
     """
     spark = messages.sparkSession
     root = out_root.rstrip("/")
-    matches_table = VersionedTable(spark, f"{root}/matches")
+    matches_table = BlockedTable(spark, f"{root}/matches")
+    sums_table = VersionedTable(spark, f"{root}/match_sums")
     trends_table = VersionedTable(spark, f"{root}/match_trends")
     events = decode_stream(messages).where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
     cols = ["duration", "radiant_win", "radiant_score", "dire_score"]
     latest = events.groupBy("match_id").agg(F.max(F.struct(*MESSAGE_ORDER, *cols)).alias("_m"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.select("match_id", "_m.*")
-        v = upsert_into(batch.sparkSession, matches_table, upd, ["match_id"], MESSAGE_ORDER, cols, version=batch_id)
-        current = batch.sparkSession.read.parquet(v.path)
-        trends_table.commit(stats.match_trends(current), version=batch_id)
+        changed = batch.select("match_id", "_m.*").persist()
+        written = upsert_matches(matches_table, changed, MESSAGE_ORDER, cols, batch_id, block_size)
+        block = matches_table.block_col
+        rows = matches_table.read_blocks(set(written.blocks))
+        if rows is None:  # nothing changed
+            rows = changed.withColumn(block, F.lit(-1).cast("bigint"))
+        sums = stats.match_sums(rows, block).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        kept = [c for c in sums.columns if c not in (block, "_batch")]
+        v = upsert_into(batch.sparkSession, sums_table, sums, [block], ["_batch"], kept, version=batch_id, strategy="shuffle")
+        trends_table.commit(stats.match_trends_from_sums(batch.sparkSession.read.parquet(v.path)), version=batch_id)
+        changed.unpersist()
 
     return _start(latest, handle, checkpoint, trigger, output_mode="update")

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from arenaflow.operators.upserts import upsert_matches
 from arenaflow.plans import serving_jobs, topic_jobs
 from arenaflow.plans.collector_jobs import latest_archive
-from arenaflow.sinks.versioned import VersionedTable
+from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.tables import read_table
+from arenaflow.streaming import jobs as stream_jobs
 from arenaflow.streaming import landing_streams, topic_streams
 from arenaflow.streaming.sources import file_version_stream, message_stream
 
@@ -82,7 +84,7 @@ def test_stream_hero_stats_and_trends_equal_batch(spark, data_root, topic_parts,
         _run(lambda: topic_streams.start_hero_stats(message_stream(spark, f"{landing}/*", 1), scratch_dir,
                                                     f"{scratch_dir}/ck_stats"))
         _run(lambda: topic_streams.start_match_trends(message_stream(spark, f"{landing}/*", 1), scratch_dir,
-                                                      f"{scratch_dir}/ck_trends"))
+                                                      f"{scratch_dir}/ck_trends", block_size=2_000))
 
     _feed(spark, landing, staged[:3])
     run_both()
@@ -101,7 +103,7 @@ def test_stream_raw_archive_keeps_newest_version(spark, data_root, scratch_dir):
     landing = f"{scratch_dir}/landing"
     _feed(spark, landing, staged)
     _run(lambda: landing_streams.start_raw_archive(file_version_stream(spark, f"{landing}/*", 1), scratch_dir,
-                                                   f"{scratch_dir}/ck"))
+                                                   f"{scratch_dir}/ck", block_size=50))
     expected = latest_archive(files).drop("path")
     _same(landing_streams.archive_table(spark, scratch_dir), expected)
 
@@ -156,3 +158,23 @@ def test_replayed_batch_leaves_the_same_table(spark, data_root, scratch_dir):
     assert once.rejects.read_all().count() == twice.rejects.read_all().count()
     _same(topic_streams.serving_table(spark, f"{scratch_dir}/once"),
           serving_jobs.event_upsert(spark, f"{data_root}/odd", f"{scratch_dir}/batch"))
+
+
+def test_archive_and_trends_rewrite_only_touched_blocks(spark, scratch_dir):
+    def update(*rows):
+        return spark.createDataFrame(rows, "match_id BIGINT, seen INT, raw STRING")
+
+    table = BlockedTable(spark, f"{scratch_dir}/archive")
+    upsert_matches(table, update((1, 5, "a"), (12, 5, "b"), (25, 5, "c"), (None, 5, "d")), ["seen"], ["raw"], 0, 10)
+    second = upsert_matches(table, update((12, 4, "old"), (13, 6, "new"), (None, 6, "e")), ["seen"], ["raw"], 1, 10)
+    assert second.blocks == (-1, 1) and second.rows == 3
+    assert {(r.match_id, r.raw) for r in table.read().collect()} == {(1, "a"), (12, "b"), (13, "new"), (25, "c"), (None, "e")}
+
+
+def test_streams_without_rows_give_empty_tables(spark, data_root, scratch_dir):
+    for name in ("match_files", "match_log_messages"):
+        read_table(spark, f"{data_root}/odd", name).limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    spark.createDataFrame([], "hero_id INT, localized_name STRING").write.parquet(f"{scratch_dir}/hero_catalog.parquet")
+    assert stream_jobs.stream_raw_archive(spark, scratch_dir, f"{scratch_dir}/a").count() == 0
+    assert stream_jobs.stream_ingest(spark, scratch_dir, f"{scratch_dir}/b").count() == 0
+    assert stream_jobs.stream_match_trends(spark, scratch_dir, f"{scratch_dir}/c").first().total_matches == 0
