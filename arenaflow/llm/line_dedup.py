@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.llm.tables import document_key, documents, staged, text_of
 
+SPACE = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
@@ -20,23 +23,26 @@ def _ranked(pairs: DataFrame, by: list[str]) -> DataFrame:
     return staged(repeated.withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
 
 
-def repeated_suffixes(lines: DataFrame, length: int) -> DataFrame:
-    """The suffixes (doc, at) whose first ``length`` lines occur elsewhere too, with their rank by these lines.
+def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The runs (length, rank, doc, at) of ``min_lines`` lines, or of fewer with ``min_words`` words, that occur at least twice.
 
-    ``lines`` has one row a line: doc, at (0, 1, ...) and hash. Prefix doubling: ranks by the
-    first k lines, taken at a place and k lines further on, give ranks by 2k lines. A suffix
-    that no other equals so far is in its final place and leaves the work. Equal ranks are the
-    intervals of the suffix array with a common prefix of ``length`` lines.
+    ``lines`` has one row a line: doc, at (0, 1, ...), hash and words. Suffixes are ranked by their first
+    line, and ranks by k lines, taken at a place and one line further on, give ranks by k + 1. A suffix
+    that no other equals so far is in its final place and leaves the work. Equal ranks of one length are the
+    intervals of the suffix array with a common prefix of so many lines.
     """
-    suffixes = staged(lines.join(_ranked(lines, ["hash"]), "hash").select("doc", "at", "rank"), "line-suffixes")
-    ranked = 1
-    while ranked < length:
-        step = min(ranked, length - ranked)
-        further = suffixes.select("doc", (F.col("at") - step).alias("at"), F.col("rank").alias("next"))
+    suffixes = lines.join(_ranked(lines, ["hash"]), "hash").select("doc", "at", "rank", F.col("words").alias("head"), "words")
+    suffixes, runs = staged(suffixes, "line-suffixes"), []
+    length, longest = 1, min(min_lines, min_words)  # each line has a word
+    while length < longest:
+        runs.append(suffixes.where(F.col("words") >= min_words).withColumn("length", F.lit(length)))
+        further = suffixes.select("doc", (F.col("at") - 1).alias("at"), F.col("rank").alias("next"), F.col("words").alias("more"))
         pairs = suffixes.join(further, ["doc", "at"]).withColumnRenamed("rank", "this")
-        suffixes = staged(pairs.join(_ranked(pairs, ["this", "next"]), ["this", "next"]).select("doc", "at", "rank"), "line-suffixes")
-        ranked += step
-    return suffixes
+        ranked = pairs.join(_ranked(pairs, ["this", "next"]), ["this", "next"])
+        suffixes = staged(ranked.select("doc", "at", "rank", "head", (F.col("head") + F.col("more")).alias("words")), "line-suffixes")
+        length += 1
+    runs.append(suffixes.withColumn("length", F.lit(length)))
+    return reduce(DataFrame.union, runs).select("length", "rank", "doc", "at")
 
 
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -55,22 +61,24 @@ def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def without_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 3,
-                           result: str = "lines") -> DataFrame:
+                           min_words: int = 51, result: str = "lines") -> DataFrame:
     """``docs`` with a struct ``result``: the text left, its number of lines before, and how many were removed.
 
-    A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier, in a
-    document with a smaller id or further up in the same one. So each maximal repeated run stays once.
+    A line goes if it lies in a run of at least ``min_lines`` lines or ``min_words`` words that also starts
+    earlier, in a document with a smaller id or further up in the same one. So each maximal repeated run
+    stays once, a long paragraph counts by itself, and short common lines stay.
     Lines without a word do not count. Null texts count as empty and lose nothing, null ids come first,
     and rows repeated with one id and text are one document. Other columns stay as they are.
     """
     key = document_key(id_col, text_col)
     lines = F.filter(F.split(text_of(text_col), "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    lines = docs.select(key.alias("doc"), lines.alias("lines")).where(F.size("lines") >= min_lines)
-    lines = lines.select("doc", F.posexplode(F.transform("lines", lambda line: F.xxhash64(line))).alias("at", "hash")).distinct()
-    suffixes = repeated_suffixes(lines, min_lines)
-    first = suffixes.groupBy("rank").agg(F.min(F.struct("doc", "at")).alias("first"))
-    later = suffixes.join(first, "rank").where(F.struct("doc", "at") != F.col("first"))
-    places = later.select("doc", F.explode(F.sequence("at", F.col("at") + (min_lines - 1))).alias("at"))
+    words = F.size(F.split(F.regexp_replace("line", f"^{SPACE}|{SPACE}$", ""), SPACE))
+    lines = docs.select(key.alias("doc"), F.posexplode(lines).alias("at", "line"))
+    lines = lines.select("doc", "at", F.xxhash64("line").alias("hash"), words.alias("words")).dropDuplicates(["doc", "at"])
+    runs = repeated_runs(lines, min_lines, min_words)
+    first = runs.groupBy("length", "rank").agg(F.min(F.struct("doc", "at")).alias("first"))
+    later = runs.join(first, ["length", "rank"]).where(F.struct("doc", "at") != F.col("first"))
+    places = later.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("at"))
     removed = places.groupBy("doc").agg(F.collect_set("at").alias(f"{result}_at")).withColumnRenamed("doc", f"{result}_doc")
     joined = docs.join(removed, key == F.col(f"{result}_doc"), "left")
     removing = F.arrow_udf(_without_lines, "text string, n_lines long, n_removed long")

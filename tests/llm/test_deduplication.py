@@ -79,6 +79,31 @@ def test_repeated_lines_match_brute_force(spark, run):
     assert without_repeated_lines(odd).select(odd.columns).count() == odd.count() and without_repeated_lines(no_documents(spark)).count() == 0
 
 
+def test_long_passages_of_few_lines_go_and_short_lines_stay(spark):
+    long, half, rest = prose(11, 51), prose(12, 30), prose(13, 21)
+    texts = [f"{long}\nshared\n{half}\n{rest}\n{prose(14, 50)}", f"one\n{long}\ntwo", f"one\n {half}\n", f"three\n{half}\n{rest}\nfour",
+             f"{half}\nfive\n{rest}", prose(14, 50), long, f"six\n{long}\nshared"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for run in (3, 4):
+        left = {r.doc_id: r.lines.text for r in without_repeated_lines(docs, min_lines=run).collect()}
+        assert [left[i] for i in range(len(texts))] == [texts[0], "one\ntwo", texts[2], "three\nfour", texts[4], texts[5], "", "six"]
+    rng = random.Random(8)
+    texts = ["\n".join(" ".join(["w"] * rng.randint(1, 4)) for _ in range(rng.randint(0, 9))) for _ in range(50)]
+    seen, expected = set(), []
+    for text in texts:
+        lines, gone = text.split("\n") if text else [], set()
+        for at in range(len(lines)):
+            for end in range(at + 1, len(lines) + 1):
+                part = tuple(lines[at:end])
+                if len(part) >= 5 or len(" ".join(part).split()) >= 7:
+                    gone.update(range(at, end) if part in seen else ())
+                    seen.add(part)
+        expected.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.lines.text for r in without_repeated_lines(docs, min_lines=5, min_words=7).collect()}
+    assert [left[i] for i in range(len(texts))] == expected
+
+
 def test_index_connects_all_close_fingerprints():
     rng = np.random.default_rng(3)
     prints = [int(x) for x in rng.integers(0, 1 << 63, 20, dtype=np.uint64)]
