@@ -188,7 +188,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield _repeats(held, window)
 
-    grouped = cut.repartition("hash").sortWithinPartitions("hash", "doc", "twin", "at")
+    once = cut.repartition("hash").dropDuplicates(["hash", "doc", "twin", "at"])  # repeated rows are one document
+    grouped = once.sortWithinPartitions("hash", "doc", "twin", "at")
     return copies.union(grouped.mapInArrow(compare, f"doc {id_type}, twin int, start long, end long"))
 
 

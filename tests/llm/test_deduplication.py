@@ -59,6 +59,12 @@ def test_odd_documents_lose_repeated_strings_and_keep_their_columns(spark):
     assert without_repeated_strings(no_documents(spark)).count() == 0
 
 
+def test_repeated_rows_are_no_copies_of_each_other(spark):
+    texts = [" ".join(prose(100 * i + k, 20) + " " + prose(k, 12)[:90] for k in range(5)) for i in range(1, 4)]
+    docs = spark.createDataFrame([(0, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2])], "doc_id long, text string")
+    assert [r.left.n_removed for r in without_repeated_strings(docs).collect()] == [0] * 4
+
+
 @pytest.mark.parametrize("run", [1, 2, 3, 5])
 def test_repeated_lines_match_brute_force(spark, run):
     rng = random.Random(run)
