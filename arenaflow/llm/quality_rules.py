@@ -46,20 +46,17 @@ def with_text_statistics(docs: DataFrame, text_col: str, name: str) -> DataFrame
     places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     df = _pinned(df, hashes, F.transform(places, lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))))
     h = F.col(hashes)
-    placed = F.sort_array(F.transform(h, lambda x, i: F.shiftleft(x, 24).bitwiseOR(i.cast("long"))))
-    df = _pinned(df, order, F.when(F.size(F.array_distinct(h)) < F.size(h), placed).otherwise(F.array().cast("array<bigint>")))
+    placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+    df = _pinned(df, order, F.when(F.size(F.array_distinct(h)) < F.size(h), placed).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")))
     s = F.col(order)
 
-    def place(key: Column) -> Column:
-        return key.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
-
     def same(a: Column, b: Column) -> Column:
-        equal = F.shiftright(a, 24) == F.shiftright(b, 24)
+        equal = a["hash"] == b["hash"]
         for k in range(3):
-            equal = equal & (F.get(w, place(a) + k) == F.get(w, place(b) + k))
+            equal = equal & (F.get(w, a["at"] + k) == F.get(w, b["at"] + k))
         return F.coalesce(equal, F.lit(False))
 
-    repeated = F.sort_array(F.transform(F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))), place))
+    repeated = F.sort_array(F.transform(F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1))), lambda x: x["at"]))
     covered = F.aggregate(
         repeated, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda at, x: F.struct((at["n"] + x + 3 - F.greatest(x, at["end"])).alias("n"), (x + 3).alias("end")), lambda at: at["n"])

@@ -53,6 +53,7 @@ def test_text_statistics_match_a_plain_count(spark):
     rng = random.Random(7)
     texts = ["\n".join(" ".join(rng.choice(["a", "b", "é$", "C#", "\t"]) for _ in range(rng.randint(0, 9))) for _ in range(rng.randint(0, 6))) for _ in range(80)]
     texts += [None, "", " ", "a b", "a a a", "a a a a", "\n\n"]
+    texts += ["a b 2932117 x a b 3515294 y a b 2932117", "a b 3515294 x a b 2932117 y a b 3515294"]  # hashes that end in the same 40 bits
     rows = with_text_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "s").collect()
     for r in rows:
         text = r.text or ""
