@@ -20,11 +20,6 @@ def kda_cents(c: str = "kda") -> Column:
     return F.round(F.col(c) * F.lit(100)).try_cast("bigint")
 
 
-def _mean2(c: str) -> Column:
-    """Mean of the non-NULL values, half-up to 2 decimals of the exact mean."""
-    return half_up_ratio(F.sum(c), F.count(c), 2)
-
-
 def _kda_mean2() -> Column:
     return half_up_ratio(F.sum(kda_cents()), F.count(kda_cents()) * F.lit(100), 2)
 
@@ -105,6 +100,32 @@ def player_hero_breakdown(events: DataFrame) -> DataFrame:
     )
 
 
+PLAYER_MEASURES = ["kills", "deaths", "assists", "gpm", "xpm"]
+
+
+def player_sums(events: DataFrame) -> DataFrame:
+    """Per ``(account_id, player_name)``: games, wins and the exact sum and count of each measure; they merge by addition."""
+    measures = {m: F.col(m) for m in PLAYER_MEASURES} | {"kda_cents": kda_cents()}
+    return events.groupBy("account_id", "player_name").agg(
+        F.count(F.lit(1)).alias("games_played"), _wins().alias("wins"),
+        *[F.coalesce(F.sum(c).cast("bigint"), F.lit(0)).alias(f"sum_{m}") for m, c in measures.items()],
+        *[F.count(c).alias(f"n_{m}") for m, c in measures.items()],
+    )
+
+
+def finalize_player_performance(sums: DataFrame) -> DataFrame:
+    """Published player statistics from ``player_sums`` columns; a total or average without any value is NULL."""
+    def mean(m: str) -> Column:
+        return half_up_ratio(F.col(f"sum_{m}"), F.col(f"n_{m}") * F.lit(100 if m == "kda_cents" else 1))
+
+    totals = [F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}")).alias(f"total_{m}") for m in PLAYER_MEASURES[:3]]
+    averages = [mean(m).alias(f"avg_{m}") for m in PLAYER_MEASURES]
+    return sums.select(
+        "account_id", "player_name", "games_played", "wins", *averages, mean("kda_cents").alias("avg_kda"), *totals,
+        half_up_ratio(F.col("wins") * F.lit(100), F.col("games_played")).alias("win_rate"),
+    ).select(*PLAYER_PERFORMANCE_COLUMNS)
+
+
 def player_performance(events: DataFrame, ordered: bool = True) -> DataFrame:
     """Per ``(account_id, player_name)``: games, wins, averages, totals and win rate.
 
@@ -114,21 +135,7 @@ def player_performance(events: DataFrame, ordered: bool = True) -> DataFrame:
     and name; ``ordered=False`` skips the global sort when the rows are only
     stored.
     """
-    agg = events.groupBy("account_id", "player_name").agg(
-        F.count(F.lit(1)).alias("games_played"),
-        _wins().alias("wins"),
-        _mean2("kills").alias("avg_kills"),
-        _mean2("deaths").alias("avg_deaths"),
-        _mean2("assists").alias("avg_assists"),
-        _kda_mean2().alias("avg_kda"),
-        _mean2("gpm").alias("avg_gpm"),
-        _mean2("xpm").alias("avg_xpm"),
-        F.sum("kills").cast("bigint").alias("total_kills"),
-        F.sum("deaths").cast("bigint").alias("total_deaths"),
-        F.sum("assists").cast("bigint").alias("total_assists"),
-    )
-    out = agg.withColumn("win_rate", half_up_ratio(F.col("wins") * F.lit(100), F.col("games_played")))
-    out = out.select(*PLAYER_PERFORMANCE_COLUMNS)
+    out = finalize_player_performance(player_sums(events))
     if not ordered:
         return out
     return out.orderBy(

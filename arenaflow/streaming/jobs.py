@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.operators import dashboard
+from arenaflow.operators.running import PLAYER_STATISTICS, published
 from arenaflow.plans.collector_jobs import hero_dim
 from arenaflow.sinks.versioned import VersionedTable
 from arenaflow.sinks.workspace import run_folder
@@ -84,6 +85,18 @@ def stream_match_trends(spark: SparkSession, tables_dir: str, out_root: str | No
     return VersionedTable(spark, f"{out_root}/match_trends").read()
 
 
+def stream_latest_stats(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Keep hero and player statistics free of redeliveries over the topic stream and return the player table."""
+    out_root = out_root or run_folder(spark, "stream_latest_stats")
+    _run_twice(
+        lambda ck: topic_streams.start_latest_stats(
+            message_stream(spark, stream_path(tables_dir, "match_log_messages")), out_root, ck
+        ),
+        f"{out_root}/_checkpoint",
+    )
+    return published(topic_streams.LatestStatTables(spark, out_root).statistics[PLAYER_STATISTICS], PLAYER_STATISTICS)
+
+
 def stream_raw_archive(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream landed file versions into the raw archive and return it."""
     out_root = out_root or run_folder(spark, "stream_raw_archive")

@@ -10,7 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.functions.columns import run_stamp
 from arenaflow.operators import dashboard, stats
-from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events_detailed, upsert_into, upsert_matches
+from arenaflow.operators.running import (
+    HERO_STATISTICS,
+    MATCH_FIELDS,
+    PLAYER_STATISTICS,
+    MatchTrendTables,
+    add_shares,
+    replace_events,
+    update_match_trends,
+)
+from arenaflow.operators.upserts import MATCH_BLOCK, upsert_events_detailed, upsert_into
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sources.topic import MESSAGE_ORDER, classify_messages, event_fields
@@ -168,25 +177,48 @@ def start_match_trends(
     summary combines these rows and is committed as version ``batch_id``.
     """
     spark = messages.sparkSession
-    root = out_root.rstrip("/")
-    matches_table = BlockedTable(spark, f"{root}/matches")
-    sums_table = VersionedTable(spark, f"{root}/match_sums")
-    trends_table = VersionedTable(spark, f"{root}/match_trends")
     events = decode_stream(messages).where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
-    cols = ["duration", "radiant_win", "radiant_score", "dire_score"]
-    latest = events.groupBy("match_id").agg(F.max(F.struct(*MESSAGE_ORDER, *cols)).alias("_m"))
+    latest = events.groupBy("match_id").agg(F.max(F.struct(*MESSAGE_ORDER, *MATCH_FIELDS)).alias("_m"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("match_id", "_m.*").persist()
-        written = upsert_matches(matches_table, changed, MESSAGE_ORDER, cols, batch_id, block_size)
-        block = matches_table.block_col
-        rows = matches_table.read_blocks(set(written.blocks))
-        if rows is None:  # nothing changed
-            rows = changed.withColumn(block, F.lit(-1).cast("bigint"))
-        sums = stats.match_sums(rows, block).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        kept = [c for c in sums.columns if c not in (block, "_batch")]
-        v = upsert_into(batch.sparkSession, sums_table, sums, [block], ["_batch"], kept, version=batch_id, strategy="shuffle")
-        trends_table.commit(stats.match_trends_from_sums(batch.sparkSession.read.parquet(v.path)), version=batch_id)
+        update_match_trends(MatchTrendTables(spark, out_root), changed, batch_id, block_size)
         changed.unpersist()
 
     return _start(latest, handle, checkpoint, trigger, output_mode="update")
+
+
+class LatestStatTables:
+    """Folders of the latest event per match and slot, of what each batch changed, and of the statistics over them."""
+
+    def __init__(self, spark, root: str):
+        root = root.rstrip("/")
+        self.events = BlockedTable(spark, f"{root}/latest_events")
+        self.changes = VersionedTable(spark, f"{root}/changes")
+        self.rejects = VersionedTable(spark, f"{root}/rejects")
+        self.statistics = {s: BlockedTable(spark, f"{root}/{s.name}") for s in (HERO_STATISTICS, PLAYER_STATISTICS)}
+
+
+def start_latest_stats(
+    messages: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, block_size: int = MATCH_BLOCK
+) -> StreamingQuery:
+    """Hero and player statistics over the latest copy of each event, kept current from a message stream.
+
+    Of the events of one match and slot, only the latest by publish time, partition and offset counts. When a
+    later copy arrives, the share of the earlier one is taken back from whatever hero and player it counted
+    for. Both tables under ``out_root`` are current after each micro-batch, and a replayed batch gives the same tables.
+    """
+    tables = LatestStatTables(messages.sparkSession, out_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = decode_stream(batch).persist()
+        tables.rejects.commit(
+            classified.where(F.col("_reject")).select("partition", "offset", "key", "value", F.col("msg_timestamp").alias("timestamp")),
+            version=batch_id)
+        events = classified.where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
+        new, old = replace_events(tables.events, tables.changes, events, MESSAGE_ORDER, batch_id, block_size)
+        for statistic, table in tables.statistics.items():
+            add_shares(table, statistic, new, old, batch_id)
+        classified.unpersist()
+
+    return _start(messages, handle, checkpoint, trigger)
