@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import run_stamp
 from arenaflow.functions.text import log_line, report_line
-from arenaflow.operators import reports, stats
+from arenaflow.operators import hero_names, reports, stats
 from arenaflow.operators.events import events_only, player_events as derive_events
 from arenaflow.operators.latest import latest_by
 from arenaflow.operators.snapshot import reload_snapshot, snapshot_json
@@ -63,6 +63,12 @@ def hero_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hero_lookup(players, hero_dim(spark, tables_dir))
 
 
+def hero_name_at_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every picked hero with its name when the match began, as the topic's events had it, and its current name."""
+    periods = hero_names.name_periods(topic_jobs.events(spark, tables_dir))
+    return hero_names.names_at_match(details(spark, tables_dir), hero_dim(spark, tables_dir), periods)
+
+
 def hero_stats_run(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
     """The collector's hero statistics over all fetched documents, rounded Python-style."""
     return stats.hero_stats_run(player_events(spark, tables_dir), stamp or run_stamp())

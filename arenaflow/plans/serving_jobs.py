@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import parse_iso_instant
 from arenaflow.operators import dashboard, reports
+from arenaflow.operators.pick_history import PickHistory
 from arenaflow.operators.upserts import MATCH_BLOCK, match_block, upsert_events
 from arenaflow.plans import topic_jobs
 from arenaflow.schemas import EVENT_FIELDS
@@ -188,6 +189,15 @@ def dashboard_time_range(spark: SparkSession, tables_dir: str, start: str, end:
     return dashboard.hero_pick_top(dashboard.in_time_range(serving(spark, tables_dir), start, end))
 
 
+def dashboard_history(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, range_days: Sequence[int] = (1, 7, 30)
+) -> DataFrame:
+    """The hero pick panel as of every midnight over the last day, week and month, from counts stored by time."""
+    history = PickHistory(spark, out_root or run_folder(spark, "dashboard_history"))
+    history.change(serving(spark, tables_dir))
+    return history.daily_panels(range_days)
+
+
 def serving_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match: newest download, its publication and the last indexing, with the seconds between them."""
     return reports.serving_freshness(topic_jobs.events(spark, tables_dir), serving(spark, tables_dir))
