@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from arenaflow.functions.columns import with_evaluated_once
 
 _CORRUPT = "_corrupt_record"
-_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = _STRICT | {"columnNameOfCorruptRecord": _CORRUPT}
 
 
 def _typed(parsed: Column, field: T.StructField) -> Column:
@@ -35,6 +36,7 @@ def with_json_object(df: DataFrame, text: Column, schema: T.StructType, fields:
     df = with_evaluated_once(df, parsed, raw)
     p = F.col(raw)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    whole = p[_CORRUPT].isNull() | F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
+    # A wrong type in one field leaves the record corrupt; as a map of texts, any object can be read, also with repeated keys.
+    whole = p[_CORRUPT].isNull() | F.from_json(text, "map<string, string>", _STRICT).isNotNull()
     found = F.coalesce(F.is_valid_utf8(text) & p.isNotNull() & alone & whole, F.lit(False))
     return df.withColumns({is_object: found, fields: F.struct(*[_typed(p, f) for f in schema.fields])}).drop(raw)

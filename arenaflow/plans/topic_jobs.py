@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import parse_iso_instant, run_stamp, utc_date
-from arenaflow.operators import drafts, reports, stats
+from arenaflow.operators import consistency, drafts, players, repair, reports, stats
 from arenaflow.operators.latest import latest_by
 from arenaflow.plans.batch_job import keyed_hero_stats, run_batch_job
 from arenaflow.schemas import EVENT_COLUMNS
@@ -171,6 +171,35 @@ def hero_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hero_name_conflicts(events(spark, tables_dir))
 
 
+def player_fair_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All players ranked by mean KDA, with averages from few games pulled towards the mean of all; redeliveries removed."""
+    return players.fair_ranking(latest_copies(events(spark, tables_dir)))
+
+
+def active_players(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Players active on each day and in the week and month up to it, from one stored sketch a day."""
+    path = f"{out_root or run_folder(spark, 'active_players')}/daily_players"
+    players.daily_player_sketches(events(spark, tables_dir)).write.parquet(path)
+    return players.active_players(spark.read.parquet(path))
+
+
+def game_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game's rank in percent among all games on its hero, by six measures; redeliveries removed."""
+    return players.game_grades(latest_copies(events(spark, tables_dir)))
+
+
+def event_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events that break a rule by which events are made, one row per rule."""
+    return consistency.broken_rules(events(spark, tables_dir))
+
+
+def reject_repair(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Repair cut-off messages into the table of repaired events and keep the remaining rejects; every reject with its state."""
+    out_root = out_root or run_folder(spark, "reject_repair")
+    return repair.store_repairs(
+        topic_rejects(spark, tables_dir), VersionedTable(spark, f"{out_root}/repaired_events"), VersionedTable(spark, f"{out_root}/rejects"))
+
+
 def batch_stats_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the batch job into ``out_root`` (default: a fresh run folder) and report."""
     out_root = out_root or run_folder(spark, "batch_stats_job")

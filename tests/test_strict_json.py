@@ -37,3 +37,11 @@ def test_landed_files_follow_the_same_rule(spark):
     parsed = {r.n for r in parse_landing(files).where("is_document").collect()}
     assert parsed == {len(NOT_OBJECTS), len(NOT_OBJECTS) + 1}
     assert [r.match_id for r in archive_candidates(files).collect()] == [8]
+
+
+def test_repeated_keys_do_not_make_a_reject(spark):
+    values = ['{"kills": "3", "kills": 2, "match_id": 5}', '{"match_id": 5, "match_id": 6}', '{"match_id": "7", "other": {"a": 1, "a": 2}}', '[{"kills": "3"}]']
+    rows = [(b"k", v.encode(), "t", 0, i) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").withColumn("timestamp", F.current_timestamp())
+    assert [r.offset for r in rejects(messages).collect()] == [3]
+    assert [(r.match_id, r.kills) for r in all_decoded(messages).orderBy("offset").collect()] == [(5, 2), (6, None), (None, None), (None, None)]
