@@ -158,15 +158,16 @@ def upsert_events(
     return upsert_events_detailed(spark, table, updates, order, base, version, strategy, block_size).serving
 
 
-def run_stats_upsert(spark: SparkSession, root: str, run_stats: DataFrame) -> DataFrame:
+def run_stats_upsert(spark: SparkSession, root: str, run_stats: DataFrame, version: int | None = None) -> DataFrame:
     """Upsert one run's hero statistics by hero id; a hero in the run is replaced, others stay.
 
     Within the run the later row in its order (fewer picks, then greater
-    name) wins for a repeated hero id; a newer run always beats stored rows.
+    name) wins for a repeated hero id; a newer run always beats stored rows. ``version``
+    numbers the run; by default it follows the last one.
     """
     table = VersionedTable(spark, root)
     cur = table.current()
-    run_no = 0 if cur is None else cur.version + 1
+    run_no = version if version is not None else 0 if cur is None else cur.version + 1
     updates = (
         run_stats.where(F.col("hero_id").isNotNull())
         .withColumn("_run", F.lit(run_no).cast("bigint"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.functions.columns import run_stamp
+from arenaflow.functions.columns import run_stamp, utc_date
 from arenaflow.functions.text import log_line, report_line
 from arenaflow.operators import hero_names, reports, stats
 from arenaflow.operators.events import events_only, player_events as derive_events
@@ -17,6 +17,7 @@ from arenaflow.operators.snapshot import reload_snapshot, snapshot_json
 from arenaflow.operators.upserts import run_stats_upsert
 from arenaflow.plans import topic_jobs
 from arenaflow.plans.batch_job import keyed_hero_stats, run_batch_job
+from arenaflow.plans.collector import CHANGE_COLUMNS, CollectorTables, run_collector
 from arenaflow.schemas import EVENT_COLUMNS
 from arenaflow.sinks.external import TOPIC_COLUMNS, append_to_topic, write_keyed
 from arenaflow.sinks.versioned import VersionedTable
@@ -182,90 +183,6 @@ def hero_stats_upsert(spark: SparkSession, tables_dir: str, split_at: str = RUN_
     return run_stats_upsert(spark, root, run_b)
 
 
-COLLECTOR_SUMMARY_DDL = "matches_collected BIGINT, matches_with_events BIGINT, events_sent BIGINT, hero_groups BIGINT"
-
-
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """The latest fetch of every match id (NULL one id) as its JSON text, before any filter."""
-    cols = docs.columns
-    best = latest_by(docs, ["match_id"], ["fetched_at"], [c for c in cols if c != "match_id"])
-    return best.select(
-        "match_id",
-        F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("raw"),
-        F.col("fetched_at").alias("archived_at"),
-    )
-
-
-def run_collector(
-    spark: SparkSession,
-    docs: DataFrame,
-    heroes: DataFrame,
-    serving_base: DataFrame | None,
-    out_root: str,
-    stamp: str | None = None,
-    publish: Callable[[DataFrame], object] | None = None,
-) -> DataFrame:
-    """One collector run over fetched documents ``docs``; writes under ``out_root``.
-
-    Keeps the latest raw document per match id, derives player events (once,
-    written as a table that every later step reads), writes one log line per
-    event, publishes one keyed JSON message per event, upserts the events into
-    the serving table by ``<match_id>_<player_slot>`` (latest download wins,
-    then the later players element), computes the run's hero statistics,
-    upserts them by hero id and writes the snapshot array. Returns one summary
-    row. With no document nothing is published or upserted and the snapshot
-    is ``[]``.
-
-    ``publish`` is called with the events to send them to a topic, such as
-    ``publish_events`` with a Kafka broker; by default the messages are
-    written to ``match_log_messages``.
-    """
-    from arenaflow.operators.upserts import upsert_events
-    from arenaflow.sinks.versioned import BlockedTable
-
-    stamp = stamp or run_stamp()
-    root = out_root.rstrip("/")
-    if docs.isEmpty():
-        spark.createDataFrame([("[]",)], "snapshot STRING").coalesce(1).write.text(f"{root}/hero_stats.json")
-        return spark.createDataFrame([(0, 0, 0, 0)], COLLECTOR_SUMMARY_DDL)
-
-    write_archive(spark, latest_documents(docs), f"{root}/raw_archive")
-    sent = Observation()
-    derive_events(docs, heroes, "fetched_at", keep=("fetched_at",)).observe(
-        sent, F.count(F.lit(1)).alias("events")
-    ).write.parquet(f"{root}/player_events")
-    events = spark.read.parquet(f"{root}/player_events")
-
-    events.select(log_line().alias("line")).write.text(f"{root}/log_lines")
-    if publish:
-        publish(events)
-    else:
-        encode_messages(events).write.mode("append").parquet(f"{root}/match_log_messages")
-    upsert_events(
-        spark, BlockedTable(spark, f"{root}/event_index"), events, ["fetched_at", "player_pos"], base=serving_base
-    )
-    groups = Observation()
-    stats.hero_stats_run(events_only(events), stamp).observe(groups, F.count(F.lit(1)).alias("groups")).write.parquet(
-        f"{root}/run_hero_stats"
-    )
-    run_stats = spark.read.parquet(f"{root}/run_hero_stats")
-    run_stats_upsert(spark, f"{root}/hero_stats", run_stats)
-    snapshot_json(run_stats).coalesce(1).write.text(f"{root}/hero_stats.json")
-
-    has_event = F.exists("players", lambda p: F.coalesce(p["hero_id"], F.lit(0)) != 0)
-    collected = docs.agg(
-        F.count(F.lit(1)).alias("matches_collected"),
-        F.count_if(F.coalesce(has_event, F.lit(False))).alias("matches_with_events"),
-    ).first()
-    summary = (
-        int(collected["matches_collected"]),
-        int(collected["matches_with_events"]),
-        int(sent.get["events"]),
-        int(groups.get["groups"]),
-    )
-    return spark.createDataFrame([summary], COLLECTOR_SUMMARY_DDL)
-
-
 def collector_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the collector over every fetched document, starting from the stored serving table."""
     out_root = out_root or run_folder(spark, "collector_run")
@@ -278,6 +195,20 @@ def collector_run(spark: SparkSession, tables_dir: str, out_root: str | None = N
     )
 
 
+def collector_runs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the collector once for each month of downloads, into the same tables; what each run changed.
+
+    The months are collected; there is one row for each.
+    """
+    tables = CollectorTables(spark, out_root or run_folder(spark, "collector_runs"))
+    docs, heroes = details(spark, tables_dir), hero_dim(spark, tables_dir)
+    month = F.trunc(utc_date("fetched_at"), "month")
+    months = sorted(r[0] for r in docs.where("fetched_at is not null").select(month).distinct().collect())
+    for start in months:
+        run_collector(spark, docs.where(month == F.lit(start)), heroes, read_table(spark, tables_dir, "event_index"), tables.root, run=start.isoformat())
+    return tables.report().select(F.col("run").cast("date").alias("run_month"), *CHANGE_COLUMNS)
+
+
 def full_run(
     spark: SparkSession, tables_dir: str, out_root: str | None = None, topic_name: str = "match-logs", index_name: str = "hero-stats"
 ) -> DataFrame:
@@ -288,9 +219,9 @@ def full_run(
     ``indexes/<index_name>`` one document per hero id. Nothing is deduplicated: old and new messages all count.
     """
     root = out_root or run_folder(spark, "full_run")
-    earlier = topic_jobs.messages(spark, tables_dir).select(*TOPIC_COLUMNS)
-    last = earlier.agg(F.max("offset")).first()[0]
-    published = f"{root}/topics/{topic_name}"
+    earlier, published = topic_jobs.messages(spark, tables_dir).select(*TOPIC_COLUMNS), f"{root}/topics/{topic_name}"
+    before = read_table_or_none(spark, published)
+    last = (earlier if before is None else earlier.unionByName(before)).agg(F.max("offset")).first()[0]
     run_collector(
         spark, details(spark, tables_dir), hero_dim(spark, tables_dir), read_table(spark, tables_dir, "event_index"),
         f"{root}/collector",

@@ -36,11 +36,12 @@ class Version:
 
 
 class VersionedTable:
-    """A Parquet table under ``root`` whose every change is a new version folder."""
+    """A table under ``root`` whose every change is a new version folder, in Parquet unless ``fmt`` names another format."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -72,7 +73,7 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame | None:
         v = self.current(before)
-        return self.spark.read.parquet(v.path) if v else None
+        return self.spark.read.format(self.fmt).load(v.path) if v else None
 
     def read_all(self) -> DataFrame | None:
         """Union of every committed version: the table used as an append log.
@@ -82,13 +83,13 @@ class VersionedTable:
         are visible exactly once.
         """
         vs = self.versions()
-        return self.spark.read.parquet(*[v.path for v in vs]) if vs else None
+        return self.spark.read.format(self.fmt).load([v.path for v in vs]) if vs else None
 
     def exists(self) -> bool:
         return self.current() is not None
 
-    def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> Version:
-        """Write ``df`` as a new version folder, then create its commit marker.
+    def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> Version:
+        """Write ``df`` to a version folder that no reader sees before it is published.
 
         The written row count is observed during the write itself, so no
         second pass over the data is needed to report it.
@@ -96,18 +97,25 @@ class VersionedTable:
         if version is None:
             cur = self.current()
             version = 0 if cur is None else cur.version + 1
-        token = uuid.uuid4().hex[:12]
-        path = f"{self.root}/v={version:012d}-{token}"
+        path = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}"
         observation = Observation()
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = int(observation.get.get("rows", 0))
-        fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{version:012d}-{int(time.time() * 1000):015d}-{token}")
+        writer.format(self.fmt).save(path)
+        return Version(int(version), path, int(observation.get.get("rows", 0)))
+
+    def publish(self, written: Version) -> Version:
+        """Make a written version current by its commit marker."""
+        token = written.path.rsplit("-", 1)[1]
+        fs, marker = self._fs_path(f"{self.root}/{_COMMITS}/{written.version:012d}-{int(time.time() * 1000):015d}-{token}")
         fs.create(marker, False).close()
-        return Version(int(version), path, rows)
+        return written
+
+    def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> Version:
+        """Write ``df`` as a new version folder, then create its commit marker."""
+        return self.publish(self.write(df, version, partition_by))
 
 
 def _read_text(spark: SparkSession, fs, hpath) -> str:

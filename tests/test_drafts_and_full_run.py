@@ -60,7 +60,7 @@ def test_full_run_counts_old_and_new_events(spark, data_root, scratch_dir, sf):
     want = keyed_hero_stats(stats.hero_stats(collector_jobs.event_append(spark, folder), "")).drop("timestamp")
     assert got.count() > 0
     assert sorted(got.collect(), key=lambda r: r.hero_id) == sorted(want.collect(), key=lambda r: r.hero_id)
-    assert VersionedTable(spark, f"{scratch_dir}/out/warehouse/rejects").exists()
+    assert VersionedTable(spark, f"{scratch_dir}/out/warehouse/match_events").read().where("is_reject = 'true'").count() > 0
 
 
 def test_hero_documents_are_replaced_and_hero_zero_goes(spark, data_root, scratch_dir):

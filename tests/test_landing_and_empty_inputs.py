@@ -1,6 +1,7 @@
 import json
 
 from arenaflow.plans import collector_jobs
+from arenaflow.plans.collector import CollectorTables
 from arenaflow.plans.batch_job import run_batch_job
 from arenaflow.sinks.versioned import VersionedTable
 from arenaflow.sources.tables import read_table
@@ -57,4 +58,4 @@ def test_collector_with_no_document_writes_empty_snapshot(spark, data_root, scra
     heroes = collector_jobs.hero_dim(spark, f"{data_root}/odd")
     summary = collector_jobs.run_collector(spark, docs, heroes, None, scratch_dir).first()
     assert tuple(summary) == (0, 0, 0, 0)
-    assert spark.read.text(f"{scratch_dir}/hero_stats.json", wholetext=True).first().value.strip() == "[]"
+    assert CollectorTables(spark, scratch_dir).snapshot.read().first().value == "[]"
