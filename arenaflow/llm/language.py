@@ -31,7 +31,6 @@ FAMILIES = {
 }
 FAMILY_OF = {language: family for family, languages in FAMILIES.items() for language in languages}
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 DIMENSIONS = 2048
 
 
@@ -107,7 +106,7 @@ class LanguageModel:
         return cls(Duels.fit(x, families), {f: Duels.fit(x[families == f], languages[families == f]) for f in set(families)})
 
     def predict(self, text: str) -> tuple[str, float]:
-        if self.families is None or not LETTER.search(text):
+        if self.families is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         x = profile(text)
         family, sure = self.families.winner(x)

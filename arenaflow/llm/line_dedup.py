@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.tables import document_key, documents, staged, text_of
+from arenaflow.llm.tables import document_key, documents, free_name, staged, text_of
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -23,26 +23,30 @@ def _ranked(pairs: DataFrame, by: list[str]) -> DataFrame:
     return staged(repeated.withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
 
 
+def _repeated_together(first: DataFrame, second: DataFrame, apart: int) -> DataFrame:
+    """The places where a stretch of ``first`` with one of ``second`` behind it, ``apart`` lines on, occurs again, ranked by both."""
+    further = second.select("doc", (F.col("at") - apart).alias("at"), F.col("rank").alias("next"), F.col("words").alias("more"))
+    pairs = first.withColumnRenamed("rank", "this").join(further, ["doc", "at"])
+    ranked = pairs.join(_ranked(pairs, ["this", "next"]), ["this", "next"])
+    return staged(ranked.select("doc", "at", "rank", (F.col("words") + F.col("more")).alias("words")), "line-suffixes")
+
+
 def repeated_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The runs (length, rank, doc, at) of ``min_lines`` lines, or of fewer with ``min_words`` words, that occur at least twice.
 
-    ``lines`` has one row a line: doc, at (0, 1, ...), hash and words. Suffixes are ranked by their first
-    line, and ranks by k lines, taken at a place and one line further on, give ranks by k + 1. A suffix
-    that no other equals so far is in its final place and leaves the work. Equal ranks of one length are the
-    intervals of the suffix array with a common prefix of so many lines.
+    ``lines`` has one row a line: doc, at (0, 1, ...), hash and words. Suffixes are ranked by their first line, then by 2, 4, 8
+    and more lines: the ranks by k lines, taken at a place and k lines further on, give those by 2k, so the rounds
+    grow with the logarithm of ``min_lines``. Other lengths join the ranks of two known ones. A suffix that no other equals
+    so far is in its final place and leaves the work. Equal ranks are the intervals of the suffix array with a common
+    prefix of so many lines; the runs of ``min_lines`` together cover every longer one.
     """
-    suffixes = lines.join(_ranked(lines, ["hash"]), "hash").select("doc", "at", "rank", F.col("words").alias("head"), "words")
-    suffixes, runs = staged(suffixes, "line-suffixes"), []
-    length, longest = 1, min(min_lines, min_words)  # each line has a word
-    while length < longest:
-        runs.append(suffixes.where(F.col("words") >= min_words).withColumn("length", F.lit(length)))
-        further = suffixes.select("doc", (F.col("at") - 1).alias("at"), F.col("rank").alias("next"), F.col("words").alias("more"))
-        pairs = suffixes.join(further, ["doc", "at"]).withColumnRenamed("rank", "this")
-        ranked = pairs.join(_ranked(pairs, ["this", "next"]), ["this", "next"])
-        suffixes = staged(ranked.select("doc", "at", "rank", "head", (F.col("head") + F.col("more")).alias("words")), "line-suffixes")
-        length += 1
-    runs.append(suffixes.withColumn("length", F.lit(length)))
-    return reduce(DataFrame.union, runs).select("length", "rank", "doc", "at")
+    ranks = {1: staged(lines.join(_ranked(lines, ["hash"]), "hash").select("doc", "at", "rank", "words"), "line-suffixes")}
+    longest = min(min_lines, min_words)  # each line has a word
+    for length in range(2, longest + 1):  # runs of fewer lines count by their words
+        width = 1 << (length - 1).bit_length() - 1
+        ranks[length] = _repeated_together(ranks[width], ranks[length - width], width)
+    runs = [df.where(F.col("words") >= min_words) if length < longest else df for length, df in ranks.items()]
+    return reduce(DataFrame.union, [df.select(F.lit(length).alias("length"), "rank", "doc", "at") for length, df in zip(ranks, runs, strict=True)])
 
 
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -76,7 +80,8 @@ def without_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     lines = docs.select(key.alias("doc"), F.posexplode(lines).alias("at", "line"))
     lines = lines.select("doc", "at", F.xxhash64("line").alias("hash"), words.alias("words")).dropDuplicates(["doc", "at"])
     runs = repeated_runs(lines, min_lines, min_words)
-    first = runs.groupBy("length", "rank").agg(F.min(F.struct("doc", "at")).alias("first"))
+    # As a table of its own, so that Spark can split the join of a run that many documents share.
+    first = staged(runs.groupBy("length", "rank").agg(F.min(F.struct("doc", "at")).alias("first")), "first-runs")
     later = runs.join(first, ["length", "rank"]).where(F.struct("doc", "at") != F.col("first"))
     places = later.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("at"))
     removed = places.groupBy("doc").agg(F.collect_set("at").alias(f"{result}_at")).withColumnRenamed("doc", f"{result}_doc")
@@ -92,7 +97,8 @@ def line_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the text that is left of them; one that loses all its lines goes."""
-    df = without_repeated_lines(docs, result="line_result").where("line_result.n_removed < line_result.n_lines or line_result.n_lines = 0")
-    text = F.when(F.col("text").isNotNull(), F.col("line_result.text"))
+    """The documents with the text that is left of them; one that loses all its lines goes. Null texts stay null."""
+    result = free_name(docs, "line_result")
+    df = without_repeated_lines(docs, result=result).where(f"{result}.n_removed < {result}.n_lines or {result}.n_lines = 0")
+    text = F.when(F.col("text").isNotNull(), F.col(f"{result}.text"))
     return df.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(*docs.columns)

@@ -118,7 +118,8 @@ class WordTokenizer:
         return pack_ids(self.words.word(word) if word == word.lower() else self.words.whole(word))
 
     def ids(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # only Python takes these for white space
+        # Only Python takes the first four for white space, and İ becomes two characters in lower case.
+        if any(c in text for c in "\x1c\x1d\x1e\x1fİ"):
             return pack_ids(self.words.whole(text))
         return b"".join(map(self.cache.__getitem__, lowered(text).split()))
 

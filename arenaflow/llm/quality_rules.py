@@ -10,7 +10,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.tables import documents, labels, staged, text_of
+from arenaflow.llm.tables import documents, free_name, labels, staged, text_of
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -212,8 +212,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base check and the rules, with all their columns."""
+    """The documents that pass the base check and the rules, with all their columns. Null texts have no words and fail."""
     rules = learn_quality(docs, labels(spark, sf_dir))
-    probe = "quality_probe"
+    probe = free_name(docs, "quality_probe")
     df = with_text_statistics(docs, "text", probe)
     return df.where(~base_failed(probe) & verdict(rules, probe)).select(*docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.llm.components import connected
-from arenaflow.llm.tables import document_key, documents, staged, text_of
+from arenaflow.llm.tables import document_key, documents, free_name, staged, text_of
 
 FANOUT = 8
 
@@ -184,8 +184,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without near duplicates, and of each group the one with the smallest id, with all their columns."""
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), document_key().alias("document")).alias("near_key")
-    groups = near_duplicates(docs.select(key, "text"), id_col="near_key")
-    kept = groups.where("near_key = component_id").select("near_key")
-    return docs.withColumn("near_key", key).join(kept, "near_key", "left_semi").dropDuplicates(["near_key"]).select(*docs.columns)
+    """The documents without near duplicates, and of each group the one with the smallest id, with all their columns.
+
+    Texts without words, null ones included, are near duplicates of each other. Null ids come last.
+    """
+    name = free_name(docs, "near_key")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), document_key().alias("document")).alias(name)
+    groups = near_duplicates(docs.select(key, "text"), id_col=name)
+    kept = groups.where(F.col(name) == F.col("component_id")).select(name)
+    return docs.withColumn(name, key).join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

@@ -249,7 +249,8 @@ def _whole_characters(texts: pa.Array) -> pa.Array:
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with what is left of their texts; one that loses all of it goes."""
+    """The documents with what is left of their texts; one that loses all of it goes. Null texts become empty ones."""
     df = without_repeated_strings(docs).where("left.n_removed < left.n_bytes or left.n_bytes = 0")
-    df = df.select(F.col("doc").alias("doc_id"), "others.*", F.arrow_udf(_whole_characters, "string")("left.bytes").alias("text"))
+    others = ["others.*"] if "others" in df.columns else []
+    df = df.select(F.col("doc").alias("doc_id"), *others, F.arrow_udf(_whole_characters, "string")("left.bytes").alias("text"))
     return df.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)

@@ -32,6 +32,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Tells documents apart even where ids are null or repeated, and sorts like the id.
 

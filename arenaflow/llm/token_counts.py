@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.sieve import repeat_filter, with_maybe_repeated
+from arenaflow.llm.sieve import RepeatFilter
 from arenaflow.llm.tables import documents, staged, text_of
 from arenaflow.llm.wordcache import ByteLevelWords, WordCache
 from arenaflow.sinks.workspace import run_folder
@@ -72,15 +72,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, *, id_col
     known = spark.createDataFrame([], CACHE)
     if path_exists(spark, cache_dir):
         known = spark.read.schema(CACHE).parquet(cache_dir).where(F.col("tokenizer") == version).dropDuplicates(["digest"])
-    words = repeat_filter(rows.select("digest").union(known.select("digest")).select(F.xxhash64("digest")))
+    repeats = RepeatFilter(rows.select("digest").union(known.select("digest")).select(F.xxhash64("digest")))
     texts = docs.select(digest, text.alias("text")).withColumn("h", F.xxhash64("digest"))
-    texts = with_maybe_repeated(texts, "h", words, "maybe")
+    texts = repeats.flagged(texts, "h", "maybe")
     single = texts.where("not maybe").select("digest", "text")
     misses = texts.where("maybe").select("digest", "text").join(known.select("digest"), "digest", "left_anti").dropDuplicates(["digest"])
     for new in (single, misses):
         _counted(new, tokenizer_path, version).write.mode("append").parquet(cache_dir)
     counts = spark.read.schema(CACHE).parquet(cache_dir).where(F.col("tokenizer") == version)
-    counts = counts.groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
+    # As a table of its own, so that Spark can split the join of a text with many copies.
+    counts = staged(counts.groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")), "distinct-counts")
     return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 

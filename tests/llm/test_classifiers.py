@@ -83,3 +83,9 @@ def test_rules_reject_what_the_labels_reject(spark, scratch_dir):
     both = docs.withColumn("extra", F.lit(1))
     kept = keep_good(spark, both, scratch_dir)
     assert kept.columns == both.columns and kept.count() == 320
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30), ("en", "de")[i % 2]) for i in range(20)], "doc_id long, text string, lang string")
+    model = learn_languages(docs)
+    assert model.predict("½ ² 12 ٣")[0] == "und" and model.predict("½ x")[0] != "und"

@@ -1,14 +1,19 @@
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from arenaflow.llm import sieve
 from arenaflow.llm.exact_dedup import exact_copies
-from arenaflow.llm.line_dedup import without_repeated_lines
+from arenaflow.llm.line_dedup import drop_repeated_lines, without_repeated_lines
+from arenaflow.llm.quality_rules import keep_good
 from arenaflow.llm.simhash import GrayIndex, fingerprint, keep_one_of_each, local_roots, near_duplicates
 from arenaflow.llm.suffix_dedup import drop_repeated_strings, without_repeated_strings
-from tests.llm.corpora import COLUMNS, no_documents, odd_documents, prose
+from tests.llm.corpora import COLUMNS, folder_of, no_documents, odd_documents, prose
 
 
 def test_exact_copies_match_a_plain_grouping(spark):
@@ -23,6 +28,27 @@ def test_exact_copies_match_a_plain_grouping(spark):
     assert exact_copies(no_documents(spark)).count() == 0
 
 
+def test_repeat_filter_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "FILTER_HASHES", 1500)
+    hashes = spark.range(100_000).select(F.xxhash64("id").alias("h"))
+    rows = hashes.union(hashes.limit(4000)).union(spark.range(5000).select(F.lit(7).cast("long")))
+    repeats = sieve.RepeatFilter(rows)
+    found = repeats.flagged(rows, "h", "maybe").groupBy("h").agg(F.count("*").alias("n"), F.min("maybe").alias("maybe")).groupBy(F.col("n") > 1, "maybe").count()
+    counts = {(r[0], r.maybe): r["count"] for r in found.collect()}
+    assert repeats.slices == 3 and counts[True, True] == 4001 and (True, False) not in counts
+    assert counts[False, True] < 0.05 * 100_000
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    docs = spark.createDataFrame([(i, prose(i, 80), "x", "y", "z") for i in range(4)] + [(9, None, "x", "y", "z")],
+                                 "doc_id long, text string, quality_probe string, near_key string, line_result string")
+    folder = folder_of(spark, str(tmp_path), docs)
+    for stage in (keep_good, drop_repeated_lines, keep_one_of_each, drop_repeated_strings):
+        left = stage(spark, docs, folder)
+        assert left.columns == docs.columns and {tuple(r)[2:] for r in left.collect()} == {("x", "y", "z")}, stage
+    assert drop_repeated_strings(spark, docs.select("doc_id", "text"), folder).count() == 5
+
+
 def repeated_bytes(texts, window):
     """Bytes removed from each text (in order of id) by looking up every window in all before it."""
     seen, out = set(), []
@@ -124,6 +150,19 @@ def test_index_connects_all_close_fingerprints():
     assert close[a, b].all() and (local_roots(len(prints), a, b) == local_roots(len(prints), *np.nonzero(close))).all()
 
 
+def plain_fingerprint(text):
+    """Bit by bit, from the shingles of three words with their repeats."""
+    words = [w for w in re.split("[\\x20\\x09-\\x0D]+", "".join(c.lower() if c.isascii() else c for c in text)) if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+
+
+def test_fingerprints_equal_plain_ones():
+    for text in [prose(1, 50), "ÉA b\tC\x0bd " * 9, "", " \n", "One", "one TWO", "a b c", "x\x1cy z É w", prose(2, 700)]:
+        assert int(fingerprint(text.encode(), 3)) == plain_fingerprint(text), text
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = [prose(seed, 200).split() for seed in range(6)]
     rng, texts = random.Random(4), []

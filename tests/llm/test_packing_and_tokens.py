@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from arenaflow.llm.packing import OpenWindows, pack_documents, pack_ids, pack_lengths
+from arenaflow.llm.packing import OpenWindows, WordTokenizer, pack_documents, pack_ids, pack_lengths
 from arenaflow.llm.pieces import PieceEncoder, encode_pieces
 from arenaflow.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpora import no_documents, odd_documents
@@ -99,3 +99,10 @@ def test_a_wrong_word_is_corrected_by_the_library(folder):
     encoder = PieceEncoder(f"{folder}/piece_bpe_32k.model")
     right, encoder.merger.merge = encoder.merger.merge, lambda word: [5]
     assert encoder.encode(["some words"]) == [encoder.begin + pack_ids(right("▁some") + right("▁words")) + encoder.end]
+
+
+def test_letters_that_grow_in_lower_case_keep_their_ids(folder):
+    path = f"{folder}/word_bpe_49k.json"
+    ours, library = WordTokenizer(path), Tokenizer.from_file(path)
+    for text in ["İ", "İ̇x", "aỊ̇ b", "plain İstanbuĺ text"]:
+        assert ours.ids(text) == pack_ids(library.encode(text, add_special_tokens=False).ids)
