@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arenaflow.functions.columns import parse_iso_instant
 from arenaflow.operators import dashboard, reports
 from arenaflow.operators.pick_history import PickHistory
 from arenaflow.operators.upserts import MATCH_BLOCK, match_block, upsert_events
-from arenaflow.plans import topic_jobs
+from arenaflow.plans import collector_jobs, topic_jobs
 from arenaflow.schemas import EVENT_FIELDS
+from arenaflow.sinks.evolving import EvolvingTable
 from arenaflow.sinks.versioned import BlockedTable, VersionedTable
 from arenaflow.sinks.workspace import run_folder
 from arenaflow.sources import topic
@@ -73,6 +75,24 @@ def serving_conform(
     return spark.read.schema(typed_serving_ddl()).parquet(location)
 
 
+EVENT_ADDITIONS = "leaver_status INT, net_worth INT, hero_damage BIGINT"
+
+
+def event_schema_change(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Give the typed event table two new columns and a wider one, then add the events of the fetched documents."""
+    table = EvolvingTable(spark, out_root or run_folder(spark, "event_schema_change"))
+    old = conform_serving(serving(spark, tables_dir)).drop("doc_id")
+    table.change_schema(old.schema)
+    table.append(old)
+    table.change_schema(StructType.fromDDL(EVENT_ADDITIONS))
+    events = collector_jobs.run_events(spark, tables_dir, keep=("fetched_at", "players"))
+    player = F.get("players", F.col("player_pos"))
+    typed = [F.col(name) for name, _ in EVENT_FIELDS if name != "timestamp"]
+    table.append(events.select(
+        F.col("fetched_at").alias("event_time"), *typed, player["leaver_status"].alias("leaver_status"), player["net_worth"].alias("net_worth")))
+    return table.read()
+
+
 def purge_blocked(table: BlockedTable, predicate, base: DataFrame | None = None, block_size: int = MATCH_BLOCK):
     """Delete the rows matching ``predicate`` from a blocked serving table.
 
