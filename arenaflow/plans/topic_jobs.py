@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.functions.columns import parse_iso_instant, run_stamp, utc_date
-from arenaflow.operators import consistency, drafts, players, repair, reports, stats
+from arenaflow.operators import consistency, drafts, players, repair, reports, stats, strength
 from arenaflow.operators.latest import latest_by
 from arenaflow.plans.batch_job import keyed_hero_stats, run_batch_job
 from arenaflow.schemas import EVENT_COLUMNS
@@ -176,6 +176,12 @@ def player_fair_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.fair_ranking(latest_copies(events(spark, tables_dir)))
 
 
+def player_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A rating for every player by the matches won and lost, teammates and opponents taken into account."""
+    decoded = events(spark, tables_dir)
+    return strength.player_strength(latest_copies(decoded), stats.distinct_matches(decoded))
+
+
 def active_players(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Players active on each day and in the week and month up to it, from one stored sketch a day."""
     path = f"{out_root or run_folder(spark, 'active_players')}/daily_players"
