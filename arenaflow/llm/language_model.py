@@ -18,7 +18,7 @@ from arenaflow.llm.language import held_out
 from arenaflow.llm.tables import documents, staged, text_of
 
 #: Bytes of text in a block. Blocks hold whole texts, so a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 #: Tokens of the corpus for each task that adds up counts.
 BUCKET_TOKENS = 2_000_000
 #: The token that ends a text, and so also stands before its first word. It has a space and can't be a word.
