@@ -19,6 +19,8 @@ MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 #: Bytes of a text hashed at a time; places in a chunk fit in 24 bits.
 CHUNK = 1 << 23
 PLACE = np.uint64((1 << 24) - 1)
+#: Places of one anchor up to which one task compares what surrounds them.
+CROWD = 100_000
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -141,12 +143,26 @@ def _repeats(segments: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
     return merged.to_batches()[0] if len(row) else pa.RecordBatch.from_pylist([], schema=merged.schema)
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+def _repeats_in_crowds(cut: DataFrame, window: int) -> DataFrame:
+    """Spans of windows that start earlier too, for anchors with too many places for one task: every window is a row of its own."""
+    windows = cut.select("hash", "doc", "twin", (F.col("at") - F.col("before")).alias("first"), "bytes",
+                         F.explode(F.expr(f"sequence(0, length(bytes) - {window})")).alias("step"))
+    windows = windows.select("hash", F.xxhash64(F.substring("bytes", F.col("step") + 1, F.lit(window))).alias("content"),
+                             F.struct("doc", "twin", (F.col("first") + F.col("step")).alias("start")).alias("place"))
+    firsts = staged(windows.groupBy("hash", "content").agg(F.min("place").alias("origin"), F.count("*").alias("n")).where("n > 1"), "windows")
+    later = windows.join(firsts, ["hash", "content"]).where("place != origin")
+    return later.select("place.*", (F.col("place.start") + window).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, window: int, crowd: int = CROWD) -> DataFrame:
     """Spans (doc, twin, start, end) of ``docs`` (doc, twin, bytes) covered by strings of ``window`` bytes that also start earlier.
 
     Only windows with equal anchors can be equal, so anchors that occur once leave first. Of places with
     the same bytes all around the anchor, all but the first are repeats as a whole. The first ones
     of each anchor, whose surroundings differ, are cut out of the texts and compared column by column.
+    Those of an anchor with more than ``crowd`` places, such as a phrase that most texts hold, are too many for
+    one task: there, windows are grouped one by one. Groups are found before the rows are joined with
+    them, so that Spark can split the joins of frequent ones.
     """
     id_type = docs.schema["doc"].dataType.simpleString()
 
@@ -161,17 +177,17 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, part.column("doc").take(owner), part.column("twin").take(owner)], names=names)
 
     every = docs.mapInArrow(find, f"hash long, content long, place long, doc {id_type}, twin int")
-    shared = every.select("hash").groupBy("hash").count().where("count > 1").select("hash")
+    shared = staged(every.groupBy("hash").count().where("count > 1").select("hash", (F.col("count") > crowd).alias("crowded")), "shared-anchors")
     found = staged(every.join(shared, "hash"), "anchors")
-    origins = found.groupBy("hash", "content").agg(F.min(F.struct("doc", "twin", "place")).alias("origin"))
+    origins = staged(found.groupBy("hash", "content", "crowded").agg(F.min(F.struct("doc", "twin", "place")).alias("origin")), "origins")
     at, before, more = F.expr("place >> 16"), F.expr("place >> 8 & 255"), F.expr("place & 255")
-    copies = found.join(origins, ["hash", "content"]).where(F.struct("doc", "twin", "place") != F.col("origin"))
+    copies = found.join(origins.drop("crowded"), ["hash", "content"]).where(F.struct("doc", "twin", "place") != F.col("origin"))
     copies = copies.select("doc", "twin", (at - before).alias("start"), (at - before + more + window).alias("end"))
     various = origins.groupBy("hash").count().where("count > 1").select("hash")
-    wanted = origins.join(various, "hash").select("hash", "origin.*").groupBy("doc", "twin").agg(
-        F.collect_list(F.struct("hash", "place")).alias("places"))
+    wanted = origins.join(various, "hash").select("hash", "crowded", "origin.*").groupBy("doc", "twin").agg(
+        F.collect_list(F.struct("hash", "crowded", "place")).alias("places"))
     cut = _with_document(docs, wanted).select("doc", "twin", "bytes", F.explode("places").alias("p")).select("doc", "twin", "bytes", "p.*")
-    cut = cut.select("hash", "doc", "twin", at.alias("at"), before.alias("before"), F.substring(
+    cut = cut.select("hash", "crowded", "doc", "twin", at.alias("at"), before.alias("before"), F.substring(
         "bytes", (at - before + 1).cast("int"), (more + window).cast("int")).alias("bytes"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +204,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield _repeats(held, window)
 
-    once = cut.repartition("hash").dropDuplicates(["hash", "doc", "twin", "at"])  # repeated rows are one document
+    once = cut.where("not crowded").drop("crowded").repartition("hash").dropDuplicates(["hash", "doc", "twin", "at"])  # repeated rows are one document
     grouped = once.sortWithinPartitions("hash", "doc", "twin", "at")
-    return copies.union(grouped.mapInArrow(compare, f"doc {id_type}, twin int, start long, end long"))
+    spans = copies.union(grouped.mapInArrow(compare, f"doc {id_type}, twin int, start long, end long"))
+    return spans if shared.where("crowded").isEmpty() else spans.union(_repeats_in_crowds(cut.where("crowded"), window))
 
 
 def _with_document(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -216,7 +233,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, KEPT)
 
 
-def without_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 100) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = 100,
+                             crowd: int = CROWD) -> DataFrame:
     """Each document's bytes without those covered by a string of ``window`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings are judged
@@ -229,7 +247,7 @@ def without_repeated_strings(docs: DataFrame, *, id_col: str = "doc_id", text_co
         raise ValueError(f"windows have from {2 * GRAM} to 255 bytes")
     doc, twin = F.col(id_col).alias("doc"), F.hash(text_of(text_col)).alias("twin")
     texts = docs.select(doc, twin, text_of(text_col).cast("binary").alias("bytes"))
-    spans = repeated_spans(texts, window).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(texts, window, crowd).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = _with_document(texts, spans)
     if others := [c for c in docs.columns if c not in (id_col, text_col)]:
         joined = _with_document(joined, docs.select(doc, twin, F.struct(*others).alias("others")).dropDuplicates(["doc", "twin"]))

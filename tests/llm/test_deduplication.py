@@ -63,8 +63,8 @@ def repeated_bytes(texts, window):
     return out
 
 
-@pytest.mark.parametrize("window", [64, 100, 255])
-def test_repeated_strings_match_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "crowd"), [(64, 100_000), (100, 100_000), (255, 100_000), (64, 1), (100, 20)])
+def test_repeated_strings_match_brute_force(spark, window, crowd):
     rng, texts = random.Random(window), []
     for _ in range(80):
         text = "".join(rng.choice(["ab ", "a", "aaaa", "é", "ab ab "]) for _ in range(rng.randint(0, 200)))
@@ -73,7 +73,7 @@ def test_repeated_strings_match_brute_force(spark, window):
             text = text[:50] + other[at : at + rng.randint(50, 400)] + text[50:]
         texts.append(text)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    found = {r.doc: bytes(r.left.bytes) for r in without_repeated_strings(docs, window=window).collect()}
+    found = {r.doc: bytes(r.left.bytes) for r in without_repeated_strings(docs, window=window, crowd=crowd).collect()}
     assert [found[i] for i in range(len(texts))] == repeated_bytes([t.encode() for t in texts], window)
 
 
@@ -88,7 +88,8 @@ def test_odd_documents_lose_repeated_strings_and_keep_their_columns(spark):
 def test_repeated_rows_are_no_copies_of_each_other(spark):
     texts = [" ".join(prose(100 * i + k, 20) + " " + prose(k, 12)[:90] for k in range(5)) for i in range(1, 4)]
     docs = spark.createDataFrame([(0, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2])], "doc_id long, text string")
-    assert [r.left.n_removed for r in without_repeated_strings(docs).collect()] == [0] * 4
+    for crowd in (1, 100_000):
+        assert [r.left.n_removed for r in without_repeated_strings(docs, crowd=crowd).collect()] == [0] * 4
 
 
 @pytest.mark.parametrize("run", [1, 2, 3, 5])
