@@ -30,7 +30,7 @@ MATCHES = [
     {"match_id": 104, "duration": 60, "radiant_win": True, "players": []},
 ]
 
-HEROES = [(1, "Anti-Mage"), (2, "Axe"), (14, "Pudge")]
+HEROES = [(1, "Mossback"), (2, "Lanternfox"), (14, "Reedling")]
 
 
 def matches_df(spark):

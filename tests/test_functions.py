@@ -65,11 +65,11 @@ def test_doc_id_and_message_key(spark):
 
 def test_report_line_layout(spark):
     row = spark.createDataFrame(
-        [("Axe", 12, 5, 41.67, 2.25, 3.0, 10.5, 4.12)],
+        [("Lanternfox", 12, 5, 41.67, 2.25, 3.0, 10.5, 4.12)],
         "hero_name STRING, total_picks BIGINT, total_wins BIGINT, win_rate DOUBLE, avg_kills DOUBLE,"
         " avg_deaths DOUBLE, avg_assists DOUBLE, avg_kda DOUBLE",
     ).select(report_line().alias("line")).first()
-    name = "Axe"
+    name = "Lanternfox"
     expected = f"{name:<25} {12:>6} {5:>6} {41.67:>6.1f}% {2.25:>4.1f}/{3.0:>4.1f}/{10.5:>4.1f} {4.12:>7.2f}"
     assert row.line == expected
 

@@ -13,13 +13,13 @@ def test_player_events_follow_the_rules(spark):
     rows = _events(spark).collect()
     got = {(r.match_id, r.player_slot): (r.player_name, r.team, r.result, r.hero_name, r.kda) for r in rows}
     assert got == {
-        (101, 0): ("ann", "Radiant", "WIN", "Anti-Mage", 7.5),
-        (101, 1): ("Anonymous", "Radiant", "WIN", "Axe", 0.12),
-        (101, 128): ("bo", "Dire", "LOSS", "Pudge", 7.0),
-        (102, 0): ("bo", "Radiant", "LOSS", "Anti-Mage", 2.33),
+        (101, 0): ("ann", "Radiant", "WIN", "Mossback", 7.5),
+        (101, 1): ("Anonymous", "Radiant", "WIN", "Lanternfox", 0.12),
+        (101, 128): ("bo", "Dire", "LOSS", "Reedling", 7.0),
+        (102, 0): ("bo", "Radiant", "LOSS", "Mossback", 2.33),
         (102, 128): ("ann", "Dire", "WIN", "Unknown Hero (24)", 4.0),
-        (102, 129): ("Anonymous", "Dire", "WIN", "Axe", 0.0),
-        (103, 0): ("ann2", "Radiant", "UNKNOWN", "Anti-Mage", 1.0),
+        (102, 129): ("Anonymous", "Dire", "WIN", "Lanternfox", 0.0),
+        (103, 0): ("ann2", "Radiant", "UNKNOWN", "Mossback", 1.0),
     }
     first = [r for r in rows if r.match_id == 101 and r.player_slot == 0][0]
     assert first.timestamp == "2026-03-01T12:00:00.123456+00:00"
@@ -77,9 +77,9 @@ def test_missing_catalog_uses_fallback_whole(spark):
     empty = spark.createDataFrame([], "hero_id INT, localized_name STRING")
     dim = hero_dimension(spark, empty, fallback=[(1, "Fallback One"), (7, "Fallback Seven")])
     assert sorted(tuple(r) for r in dim.collect()) == [(1, "Fallback One"), (7, "Fallback Seven")]
-    catalog = spark.createDataFrame([(2, "Axe")], "hero_id INT, localized_name STRING")
+    catalog = spark.createDataFrame([(2, "Lanternfox")], "hero_id INT, localized_name STRING")
     dim = hero_dimension(spark, catalog, fallback=[(1, "Fallback One")])
-    assert [tuple(r) for r in dim.collect()] == [(2, "Axe")]
+    assert [tuple(r) for r in dim.collect()] == [(2, "Lanternfox")]
     assert [tuple(r) for r in hero_dimension(spark, None, [(3, "Three")]).collect()] == [(3, "Three")]
 
 
