@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from arenaflow.llm import (exact_dedup, filter_audit, language, language_model, packing, pieces, quality_rules, simhash, suffix_dedup,
                            token_counts, toxicity)
 from tests.llm.corpora import folder_of, prose
@@ -158,3 +159,14 @@ def test_audit_removes_each_failing_document_once_in_every_order(spark, corpus):
     parts = Counter("de" if i % 2 else "en" for i in TEXTS)
     for r in sums.collect():
         assert r.removed + r.kept == parts[r.part] and r.shares == 120 * r.removed
+
+
+def test_pipeline_keeps_one_copy_and_packs_what_is_left(spark, corpus):
+    rows = corpus_pipeline.run(spark, corpus).collect()
+    kept, fill = {r.doc_id for r in rows}, Counter()
+    assert kept <= TEXTS.keys() and not kept & {1, 2, 3, 4, 10, 12, 14, 15, 16}
+    assert len(kept & {5, 6, 7}) == 1 and {8, 13} <= kept
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == fill[r.sequence_id]
+        fill[r.sequence_id] += r.length
+    assert max(fill.values()) <= 4096
