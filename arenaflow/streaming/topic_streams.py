@@ -38,6 +38,26 @@ def decode_stream(messages: DataFrame) -> DataFrame:
     return classify_messages(messages.withColumnRenamed("timestamp", "msg_timestamp"))
 
 
+def decoded_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch as it is kept while its tables are written: message order, ``_reject`` and the 27 event columns.
+
+    ``key`` and ``value`` are there for rejects only. The text of a decoded message is not needed again, and
+    plain columns are compressed in memory where a struct is not, so a task reads back far less than it decoded.
+    """
+    raw = [F.when(F.col("_reject"), F.col(c)).alias(c) for c in ("key", "value")]
+    return decode_stream(batch).select(*MESSAGE_ORDER, "_reject", *raw, *event_fields())
+
+
+def batch_rejects(decoded: DataFrame) -> DataFrame:
+    """The messages of a decoded batch that are no events, unchanged."""
+    return decoded.where("_reject").select("partition", "offset", "key", "value", F.col("msg_timestamp").alias("timestamp"))
+
+
+def batch_events(decoded: DataFrame) -> DataFrame:
+    """The events of a decoded batch with their message order."""
+    return decoded.where(~F.col("_reject")).select(*MESSAGE_ORDER, *EVENT_COLUMNS)
+
+
 class ServingTables:
     """Folders of the streamed serving event table, its rejects and its panels."""
 
@@ -68,20 +88,14 @@ def event_upsert_handler(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cls = decode_stream(batch).persist()
+        decoded = decoded_batch(batch).persist()
         try:
-            tables.rejects.commit(
-                cls.where(F.col("_reject")).select(
-                    "partition", "offset", "key", "value", F.col("msg_timestamp").alias("timestamp")
-                ),
-                version=batch_id,
-            )
-            events = cls.where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
+            tables.rejects.commit(batch_rejects(decoded), version=batch_id)
             result = upsert_events_detailed(
-                spark, tables.events, events, MESSAGE_ORDER, base=base, version=batch_id, block_size=block_size
+                spark, tables.events, batch_events(decoded), MESSAGE_ORDER, base=base, version=batch_id, block_size=block_size
             )
         finally:
-            cls.unpersist()
+            decoded.unpersist()
         if refresh_panels:
             refresh_panel_tables(tables, result, batch_id)
 

@@ -1,5 +1,7 @@
 """Streaming jobs end equal to their batch counterparts, whatever the batch split."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -178,3 +180,35 @@ def test_streams_without_rows_give_empty_tables(spark, data_root, scratch_dir):
     assert stream_jobs.stream_raw_archive(spark, scratch_dir, f"{scratch_dir}/a").count() == 0
     assert stream_jobs.stream_ingest(spark, scratch_dir, f"{scratch_dir}/b").count() == 0
     assert stream_jobs.stream_match_trends(spark, scratch_dir, f"{scratch_dir}/c").first().total_matches == 0
+
+
+def _kept_while_writing(spark, scratch_dir, monkeypatch, start):
+    """Run a stream over 300 long messages and a broken one; returns the bytes of text and those kept in memory for the batch."""
+    # Messages made up for the test; the jobs ignore the field "note".
+    values = [json.dumps({"match_id": 7 + i // 10, "player_slot": i % 10, "hero_id": 1, "hero_name": "Ash", "account_id": i, "note": "x" * 5000})
+              for i in range(300)] + ["{broken"]
+    messages = spark.createDataFrame([(v, 0, i) for i, v in enumerate(values)], "value string, partition int, offset bigint")
+    messages.selectExpr("encode(offset, 'UTF-8') as key", "encode(value, 'UTF-8') as value", "'t' as topic", "partition", "offset",
+                        "timestamp_seconds(offset) as timestamp", "0 as timestampType").coalesce(1).write.parquet(f"{scratch_dir}/topic")
+    kept, commit = [], VersionedTable.commit
+
+    def watched(table, *args, **kwargs):
+        before = {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+        done = commit(table, *args, **kwargs)
+        if table.root.endswith("/rejects"):
+            kept.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.id() not in before))
+        return done
+
+    monkeypatch.setattr(VersionedTable, "commit", watched)
+    _run(lambda: start(message_stream(spark, f"{scratch_dir}/topic"), f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    rejects = VersionedTable(spark, f"{scratch_dir}/out/rejects").read().collect()
+    assert [(r.offset, bytes(r.key), bytes(r.value)) for r in rejects] == [(300, b"300", b"{broken")]
+    assert len(kept) == 1 and kept[0] > 0
+    return sum(map(len, values)), kept[0]
+
+
+def test_dashboard_stream_keeps_no_text_of_decoded_messages(spark, scratch_dir, monkeypatch):
+    text, kept = _kept_while_writing(spark, scratch_dir, monkeypatch, lambda *a: topic_streams.start_event_upsert(*a, refresh_panels=True))
+    assert kept < text / 10
+    top = topic_streams.ServingTables(spark, f"{scratch_dir}/out").top20.read().collect()
+    assert [(r.hero_name, r.pick_count) for r in top] == [("Ash", 300)]
