@@ -212,3 +212,9 @@ def test_dashboard_stream_keeps_no_text_of_decoded_messages(spark, scratch_dir,
     assert kept < text / 10
     top = topic_streams.ServingTables(spark, f"{scratch_dir}/out").top20.read().collect()
     assert [(r.hero_name, r.pick_count) for r in top] == [("Ash", 300)]
+
+
+def test_event_upsert_stream_keeps_no_text_of_decoded_messages(spark, scratch_dir, monkeypatch):
+    text, kept = _kept_while_writing(spark, scratch_dir, monkeypatch, topic_streams.start_event_upsert)
+    assert kept < text / 10
+    assert topic_streams.serving_table(spark, f"{scratch_dir}/out").select("doc_id").distinct().count() == 300
