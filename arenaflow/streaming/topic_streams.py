@@ -225,14 +225,11 @@ def start_latest_stats(
     tables = LatestStatTables(messages.sparkSession, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = decode_stream(batch).persist()
-        tables.rejects.commit(
-            classified.where(F.col("_reject")).select("partition", "offset", "key", "value", F.col("msg_timestamp").alias("timestamp")),
-            version=batch_id)
-        events = classified.where(~F.col("_reject")).select(*MESSAGE_ORDER, *event_fields())
-        new, old = replace_events(tables.events, tables.changes, events, MESSAGE_ORDER, batch_id, block_size)
+        decoded = decoded_batch(batch).persist()
+        tables.rejects.commit(batch_rejects(decoded), version=batch_id)
+        new, old = replace_events(tables.events, tables.changes, batch_events(decoded), MESSAGE_ORDER, batch_id, block_size)
         for statistic, table in tables.statistics.items():
             add_shares(table, statistic, new, old, batch_id)
-        classified.unpersist()
+        decoded.unpersist()
 
     return _start(messages, handle, checkpoint, trigger)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from arenaflow.operators.running import HERO_STATISTICS
 from arenaflow.operators.upserts import upsert_matches
 from arenaflow.plans import serving_jobs, topic_jobs
 from arenaflow.plans.collector_jobs import latest_archive
@@ -218,3 +219,10 @@ def test_event_upsert_stream_keeps_no_text_of_decoded_messages(spark, scratch_di
     text, kept = _kept_while_writing(spark, scratch_dir, monkeypatch, topic_streams.start_event_upsert)
     assert kept < text / 10
     assert topic_streams.serving_table(spark, f"{scratch_dir}/out").select("doc_id").distinct().count() == 300
+
+
+def test_latest_statistics_stream_keeps_no_text_of_decoded_messages(spark, scratch_dir, monkeypatch):
+    text, kept = _kept_while_writing(spark, scratch_dir, monkeypatch, topic_streams.start_latest_stats)
+    assert kept < text / 10
+    heroes = topic_streams.LatestStatTables(spark, f"{scratch_dir}/out").statistics[HERO_STATISTICS].read().collect()
+    assert [(r.hero_name, r.total_picks) for r in heroes] == [("Ash", 300)]
